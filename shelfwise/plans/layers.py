@@ -90,3 +90,30 @@ class StoredRawLayer:
     def loaded_files(self, feed: str) -> DataFrame:
         return (self.outcomes(feed).filter(F.col("status") != loading.STATUS_FAILED)
                 .select("source_file", "delivery_date"))
+
+
+class MaterializedRawLayer:
+    """Another raw layer's tables and file outcomes, written once to a table store."""
+
+    def __init__(self, source, store, feeds: tuple[FeedContract, ...] = ALL_FEEDS):
+        self.spark = source.spark
+        self.source = source
+        self.store = store
+        self._raw: dict[str, DataFrame] = {}
+        self._outcomes: dict[str, DataFrame] = {}
+        for c in feeds:
+            self._outcomes[c.feed] = store.write(f"file_outcomes_{c.raw_name}", source.outcomes(c.feed))
+            self._raw[c.feed] = store.write(f"raw_{c.raw_name}", source.raw(c.feed))
+
+    def contract(self, feed: str) -> FeedContract:
+        return BY_FEED[feed]
+
+    def raw(self, feed: str) -> DataFrame:
+        return self._raw[feed]
+
+    def outcomes(self, feed: str) -> DataFrame:
+        return self._outcomes[feed]
+
+    def loaded_files(self, feed: str) -> DataFrame:
+        return (self.outcomes(feed).filter(F.col("status") != loading.STATUS_FAILED)
+                .select("source_file", "delivery_date"))

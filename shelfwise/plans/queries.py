@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import dimensions, enrich, reports
+from shelfwise.operators import dimensions, enrich, quality, reports
 from shelfwise.operators.staging import drop_lineage
 from shelfwise.plans.layers import FeedRawLayer
 from shelfwise.plans.warehouse import Warehouse
@@ -130,3 +130,225 @@ def discount_depth_by_category_month(spark: SparkSession, data_dir: str) -> Data
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "lifetime-value")
     return reports.customer_lifetime_value(wh.enriched(), wh.dim_customer())
+
+
+# data quality ----------------------------------------------------------------------------
+
+def _checked(spark: SparkSession, data_dir: str) -> Warehouse:
+    return warehouse(spark, data_dir, "checks").materialize(
+        ["dim_date", "dim_product", "dim_store", "customer_snapshot", "dim_customer", "fct_sales"])
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unique_report(_checked(spark, data_dir).checked_models())
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.not_null_report(_checked(spark, data_dir).checked_models())
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    models = {"stg_customers": wh.stg("customers"), "stg_stores": wh.stg("stores"),
+              "stg_orders": wh.stg("orders")}
+    return quality.accepted_values_report(models)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.relationships_report(_checked(spark, data_dir).checked_models())
+
+
+def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    models = {"stg_products": wh.stg("products"), "stg_order_items": wh.stg("order_items")}
+    return quality.accepted_range_report(models)
+
+
+def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir, "checks")
+    return quality.between_report({"fct_sales": wh.fct_sales()})
+
+
+def reconcile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir, "checks")
+    return quality.reconcile_row_count(wh.raw.raw("order_items"), wh.fct_sales())
+
+
+def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir, "checks")
+    return quality.reconcile_revenue(wh.raw.raw("order_items"), wh.fct_sales())
+
+
+def check_one_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_one_current_version(warehouse(spark, data_dir, "checks").dim_customer())
+
+
+def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir, "checks").materialize()
+    return quality.run_suite(wh.checked_models(), wh.raw.raw("order_items"))
+
+
+# ingestion --------------------------------------------------------------------------------
+
+def _ingestion(spark: SparkSession, label: str, run_id: str | None = None):
+    import uuid
+    from shelfwise.operators.loading import LoadRun
+    from shelfwise.plans.ingest import Ingestion
+    apply_job_conf(spark)
+    return Ingestion(spark, new_workspace(spark, label), LoadRun(run_id or uuid.uuid4().hex))
+
+
+def _ingest_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    from shelfwise.contracts import BY_FEED
+    from shelfwise.sources.feeds import feed_lines
+    contract = BY_FEED[feed]
+    ing = _ingestion(spark, f"ingest-{feed}")
+    ing.ingest_feed(feed_lines(spark, data_dir, contract), contract)
+    return ing.read_raw(contract)
+
+
+def ingest_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_one(spark, data_dir, "customers")
+
+
+def ingest_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_one(spark, data_dir, "products")
+
+
+def ingest_store_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_one(spark, data_dir, "stores")
+
+
+def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_one(spark, data_dir, "orders")
+
+
+def ingest_order_item_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_one(spark, data_dir, "order_items")
+
+
+def ingest_inventory_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_one(spark, data_dir, "inventory_snapshots")
+
+
+def ingestion_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    ing = _ingestion(spark, "ingest-all")
+    ing.ingest_all(data_dir)
+    return ing.read_run_log()
+
+
+def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    ing = _ingestion(spark, "ingest-all")
+    ing.ingest_all(data_dir)
+    return ing.read_quarantine()
+
+
+def ingest_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.plans.ingest import batch_report
+    ing = _ingestion(spark, "ingest-daily")
+    ing.ingest_all(data_dir)
+    return batch_report(ing.read_run_log()).select(
+        "delivery_date", "batch_id", "files", "files_failed", "rows_read", "rows_loaded",
+        "rows_rejected", "batch_ok")
+
+
+def ingest_feeds(spark: SparkSession, data_dir: str, feed_names: list[str]) -> DataFrame:
+    """Ingest only the named feeds; a name without a contract fails every batch of the run."""
+    from shelfwise.plans.ingest import batch_report, resolve_feeds
+    feeds, unknown = resolve_feeds(feed_names)
+    ing = _ingestion(spark, "ingest-selected")
+    ing.ingest_all(data_dir, feeds)
+    return batch_report(ing.read_run_log(), unknown_feeds=bool(unknown)).select(
+        "delivery_date", "files", "files_failed", "rows_loaded", "batch_ok")
+
+
+def ingest_selected_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_feeds(spark, data_dir, ["orders", "order_items"])
+
+
+def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop every batch after its raw write, then after its quarantine write, then rerun it
+    to completion under the same batch ids; report each table's final row count."""
+    import uuid
+    from shelfwise.contracts import ALL_FEEDS
+    from shelfwise.plans.ingest import StopRequested
+    run_id = uuid.uuid4().hex
+    ing = _ingestion(spark, "ingest-restart", run_id)
+    for stop in ("raw", "quarantine", None):
+        for contract in ALL_FEEDS:
+            from shelfwise.sources.feeds import feed_lines
+            try:
+                ing.ingest_feed(feed_lines(spark, data_dir, contract), contract, stop_after=stop)
+            except StopRequested:
+                pass
+    counts = [(c.target_table, ing.read_raw(c).count()) for c in ALL_FEEDS]
+    counts.append(("QUARANTINE", ing.read_quarantine().count()))
+    counts.append(("RUN_LOG", ing.read_run_log().count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _checked_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.contracts import ALL_FEEDS
+    raw = FeedRawLayer(spark, data_dir)
+    parts = [raw.checked(c.feed).select("feed", "source_file", "line_number", "validation_error",
+                                        "_type_errors") for c in ALL_FEEDS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.audit import validated_lines
+    return validated_lines(_checked_feeds(spark, data_dir))
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.validation import validation_summary as summary
+    return summary(_checked_feeds(spark, data_dir)).select(
+        "source_file", "feed", "rows_read", "rows_valid", "rows_rejected", "message")
+
+
+def raw_type_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.audit import raw_type_errors as type_errors
+    return type_errors(_checked_feeds(spark, data_dir))
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.audit import quarantine_reason_counts as reason_counts
+    rejected = _checked_feeds(spark, data_dir).filter("validation_error IS NOT NULL")
+    return reason_counts(rejected)
+
+
+def repeated_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.contracts import ALL_FEEDS
+    from shelfwise.operators.audit import repeated_file_deliveries as repeated
+    from shelfwise.sources.feeds import read_feed_table
+    parts = [repeated(read_feed_table(spark, data_dir, c), c.feed) for c in ALL_FEEDS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def feed_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every delivery file as CSV, read the files back as text, one row per line."""
+    from pyspark.sql import functions as F
+    from shelfwise.contracts import ALL_FEEDS
+    from shelfwise.functions.expressions import missing_to_null
+    from shelfwise.sources.csv_files import read_feed_csv, write_feed_csv
+    from shelfwise.sources.feeds import read_feed_table
+    apply_job_conf(spark)
+    out_dir = new_workspace(spark, "feed-csv")
+    parts = []
+    for c in ALL_FEEDS:
+        path = write_feed_csv(read_feed_table(spark, data_dir, c), c, out_dir)
+        back = read_feed_csv(spark, path)
+        record = F.create_map(*[x for col in c.column_names if col in back.columns
+                                for x in (F.lit(col), missing_to_null(col))])
+        parts.append(back.select(F.lit(c.feed).alias("feed"), "source_file", "line_number",
+                                 record.alias("record")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

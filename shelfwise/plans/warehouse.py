@@ -103,6 +103,65 @@ class Warehouse:
         return self._get("fct_inventory_daily", lambda: facts.fct_inventory_daily(
             self.daily_inventory(), self.dim_product(), self.dim_store()))
 
+    # materialisation -----------------------------------------------------------------
+    # Models in dependency order, each with the memo key its builder uses.
+    BUILD_ORDER = (
+        ("dim_date", "dim_date"), ("dim_product", "dim_product"), ("dim_store", "dim_store"),
+        ("customer_snapshot", "customer_snapshot"), ("dim_customer", "dim_customer"),
+        ("current_customers", "current_customers"), ("latest_orders", "latest_orders:False"),
+        ("int_order_items_enriched", "enriched"),
+        ("int_inventory_enriched", "inv_enriched:True"), ("daily_inventory", "daily_inventory"),
+        ("fct_sales", "fct_sales"), ("fct_inventory_daily", "fct_inventory_daily"),
+    )
+    _BUILDERS = {
+        "dim_date": "dim_date", "dim_product": "dim_product", "dim_store": "dim_store",
+        "customer_snapshot": "customer_snapshot", "dim_customer": "dim_customer",
+        "current_customers": "current_customers", "latest_orders": "latest_orders",
+        "int_order_items_enriched": "enriched", "daily_inventory": "daily_inventory",
+        "fct_sales": "fct_sales", "fct_inventory_daily": "fct_inventory_daily",
+    }
+
+    def materialize(self, models: list[str] | None = None) -> "Warehouse":
+        """Write the raw layer and the listed models as tables and read them from then on.
+
+        Later plans start from the written tables, so they stay shallow and a lost executor
+        recomputes from those files instead of from the delivered feeds.
+        """
+        from shelfwise.plans.layers import MaterializedRawLayer
+        store = self._require_store()
+        if not isinstance(self.raw, MaterializedRawLayer):
+            self.raw = MaterializedRawLayer(self.raw, store)
+            self._memo = {}
+        wanted = set(models) if models is not None else {m for m, _ in self.BUILD_ORDER}
+        for model, key in self.BUILD_ORDER:
+            if model not in wanted:
+                continue
+            if model == "customer_snapshot":
+                self.customer_snapshot()
+                continue
+            if model == "int_inventory_enriched":
+                df = self.inventory_enriched(lineage=True)
+            else:
+                df = getattr(self, self._BUILDERS[model])()
+            self._memo[key] = store.write(model, df)
+        return self
+
+    def checked_models(self) -> dict[str, DataFrame]:
+        """The models the declared data-quality checks run over."""
+        return {
+            "stg_customers": self.stg("customers"),
+            "stg_products": self.stg("products"),
+            "stg_stores": self.stg("stores"),
+            "stg_orders": self.stg("orders"),
+            "stg_order_items": self.stg("order_items"),
+            "stg_inventory_snapshots": self.stg("inventory_snapshots"),
+            "dim_date": self.dim_date(),
+            "dim_customer": self.dim_customer(),
+            "dim_product": self.dim_product(),
+            "dim_store": self.dim_store(),
+            "fct_sales": self.fct_sales(),
+        }
+
     def _require_store(self) -> TableStore:
         if self.store is None:
             raise RuntimeError("this model writes history and needs a table store")
