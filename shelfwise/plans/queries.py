@@ -352,3 +352,97 @@ def feed_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# customers, orders, inventory and estimates ------------------------------------------------
+
+def customer_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.customers import customer_monthly_cohorts as cohorts
+    return cohorts(warehouse(spark, data_dir).latest_orders())
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.customers import customer_rfm_scores as rfm
+    return rfm(warehouse(spark, data_dir).enriched())
+
+
+def sales_by_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.customers import sales_by_tier_at_order_time as by_tier
+    wh = warehouse(spark, data_dir, "tier-at-order")
+    return by_tier(wh.enriched(), wh.dim_customer())
+
+
+def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.customers import customer_attribute_changes as changes
+    return changes(warehouse(spark, data_dir, "attribute-changes").customer_snapshot())
+
+
+def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.orders import late_arriving_orders as late
+    return late(FeedRawLayer(spark, data_dir).raw("orders"))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.orders import order_status_history as history
+    return history(FeedRawLayer(spark, data_dir).raw("orders"))
+
+
+def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.orders import orphan_order_lines as orphans
+    raw = FeedRawLayer(spark, data_dir)
+    return orphans(raw.raw("order_items"), raw.raw("orders"), raw.raw("products"))
+
+
+def below_reorder_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.inventory import below_reorder_daily_counts as below
+    return below(warehouse(spark, data_dir).daily_inventory())
+
+
+def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.inventory import stockout_streaks as streaks
+    return streaks(warehouse(spark, data_dir).daily_inventory())
+
+
+def inventory_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.inventory import inventory_gap_fill as gap_fill
+    return gap_fill(warehouse(spark, data_dir).daily_inventory())
+
+
+def days_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.inventory import days_of_supply as supply
+    wh = warehouse(spark, data_dir)
+    return supply(wh.daily_inventory(), wh.enriched())
+
+
+def approx_distinct_customers_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.estimates import approx_distinct_customers_store_month as approx
+    return approx(warehouse(spark, data_dir).latest_orders())
+
+
+def approx_line_total_quantiles_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.estimates import approx_line_total_quantiles as quantiles
+    wh = warehouse(spark, data_dir)
+    return quantiles(wh.enriched(), wh.dim_product())
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.estimates import heavy_hitter_products
+    return heavy_hitter_products(FeedRawLayer(spark, data_dir).raw("order_items"))
+
+
+def sampled_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.estimates import sampled_revenue_by_region as sampled
+    wh = warehouse(spark, data_dir, "sampled-revenue")
+    return sampled(wh.fct_sales(), wh.dim_store())
+
+
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.estimates import product_pair_affinity as affinity
+    wh = warehouse(spark, data_dir, "pair-affinity").materialize(
+        ["dim_product", "latest_orders", "int_order_items_enriched"])
+    return affinity(wh.enriched())
+
+
+def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.estimates import revenue_anomaly_days as anomalies
+    return anomalies(warehouse(spark, data_dir).enriched())

@@ -62,3 +62,12 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one job run's tables."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise reference the same deep input several times.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
