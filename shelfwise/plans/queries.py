@@ -10,6 +10,7 @@ shared checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import dimensions, enrich, quality, reports
 from shelfwise.operators.staging import drop_lineage
@@ -446,3 +447,67 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.operators.estimates import revenue_anomaly_days as anomalies
     return anomalies(warehouse(spark, data_dir).enriched())
+
+
+# incremental facts ------------------------------------------------------------------------
+
+SALES_FEEDS = ("customers", "products", "stores", "orders", "order_items")
+
+
+def _run_days(wh: Warehouse, feeds=SALES_FEEDS + ("inventory_snapshots",)) -> DataFrame:
+    parts = [wh.raw.loaded_files(f).select(F.col("delivery_date").alias("day")) for f in feeds]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col("day").isNotNull()).distinct()
+
+
+def _sales_replay_inputs(spark: SparkSession, data_dir: str, label: str):
+    from shelfwise.operators import incremental as inc
+    from shelfwise.session import cut_lineage
+    wh = warehouse(spark, data_dir, label)
+    snapshot = wh.customer_snapshot()
+    segments = cut_lineage(inc.sales_segments(wh.stg("order_items", lineage=True),
+                                              wh.stg("orders", lineage=True)))
+    runs = cut_lineage(inc.sales_run_table(segments, _run_days(wh)))
+    return wh, snapshot, segments, runs
+
+
+def incremental_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators import incremental as inc
+    _, _, _, runs = _sales_replay_inputs(spark, data_dir, "watermark")
+    return inc.watermark_report(runs)
+
+
+def fct_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators import incremental as inc
+    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "sales-incremental")
+    return inc.replay_sales(segments, runs, wh.stg("products", lineage=True),
+                            wh.stg("stores", lineage=True), snapshot)
+
+
+def fct_merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    import datetime as dt
+    from shelfwise.operators import incremental as inc
+    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "merge-new-columns")
+    return inc.replay_sales(segments, runs, wh.stg("products", lineage=True),
+                            wh.stg("stores", lineage=True), snapshot,
+                            schema_change_day=dt.date(2026, 3, 1))
+
+
+def incremental_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators import incremental as inc
+    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "drift")
+    incr = inc.replay_sales(segments, runs, wh.stg("products", lineage=True),
+                            wh.stg("stores", lineage=True), snapshot)
+    return inc.drift_report(wh.fct_sales(), incr)
+
+
+def fct_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators import incremental as inc
+    from shelfwise.session import cut_lineage
+    wh = warehouse(spark, data_dir, "inventory-incremental")
+    segments = cut_lineage(inc.inventory_segments(wh.inventory_enriched(lineage=True)))
+    runs = inc.inventory_run_table(segments, _run_days(wh))
+    return inc.replay_inventory(segments, runs, wh.stg("products", lineage=True),
+                                wh.stg("stores", lineage=True))
