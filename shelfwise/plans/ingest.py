@@ -3,9 +3,9 @@ rejected lines and log one audit row per file.
 
 All files of a feed are processed by one set-based Spark job; each file keeps its own
 outcome, and all files of one delivery day share that day's batch id. Writes go in the
-order raw, quarantine, run log. Every table is partitioned by batch, and a write replaces
-only the batch partitions it carries, so rerunning a stopped batch under the same batch id
-leaves each table as one clean run would.
+order raw, quarantine, run log. Every table is partitioned by batch and delivery file, and a
+write replaces only the partitions it carries, so rerunning a stopped batch under the same
+batch id (or replaying a stream's micro-batch) leaves each table as one clean run would.
 """
 
 from __future__ import annotations
@@ -81,11 +81,11 @@ class Ingestion:
             outcomes = loading.file_outcomes(checked, self.run).persist(StorageLevel.MEMORY_AND_DISK)
             raw = loading.raw_rows(checked, outcomes, contract, self.run)
             (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_batch_id").parquet(self.raw_path(contract)))
+             .partitionBy("_batch_id", "_source_file").parquet(self.raw_path(contract)))
             self._maybe_stop("raw", stop_after)
             rejected = loading.quarantine_rows(checked, contract, self.run)
             (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", "target_table").parquet(self.quarantine_path))
+             .partitionBy("batch_id", "source_file").parquet(self.quarantine_path))
             self._maybe_stop("quarantine", stop_after)
             self._write_run_log(outcomes, contract)
             outcomes.unpersist()
@@ -95,7 +95,7 @@ class Ingestion:
     def _write_run_log(self, outcomes: DataFrame, contract: FeedContract) -> None:
         rows = loading.run_log_rows(outcomes, contract, self.run)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "target_table").parquet(self.run_log_path))
+         .partitionBy("batch_id", "source_file").parquet(self.run_log_path))
 
     @staticmethod
     def _maybe_stop(step: str, stop_after: str | None) -> None:

@@ -511,3 +511,66 @@ def fct_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = inc.inventory_run_table(segments, _run_days(wh))
     return inc.replay_inventory(segments, runs, wh.stg("products", lineage=True),
                                 wh.stg("stores", lineage=True))
+
+
+# streams ----------------------------------------------------------------------------------
+
+def _stream_feed(spark: SparkSession, data_dir: str, feed: str, label: str, on_batch_factory=None,
+                 waves: int = 3):
+    import uuid
+    from shelfwise.contracts import BY_FEED
+    from shelfwise.sources.feeds import read_feed_table
+    from shelfwise.streaming.feeds import FeedStream, deliver_in_waves
+    apply_job_conf(spark)
+    root = new_workspace(spark, label)
+    contract = BY_FEED[feed]
+    on_batch = on_batch_factory(root) if on_batch_factory else None
+    stream = FeedStream(spark, contract, f"{root}/landing", root, uuid.uuid4().hex, on_batch)
+    deliver_in_waves(spark, read_feed_table(spark, data_dir, contract), contract,
+                     f"{root}/landing", stream, waves)
+    return root, stream, on_batch
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest each feed as a stream of delivery files, stopped and resumed between waves."""
+    from shelfwise.contracts import ALL_FEEDS
+    logs = []
+    for c in ALL_FEEDS:
+        _, stream, _ = _stream_feed(spark, data_dir, c.feed, f"stream-{c.feed}")
+        logs.append(stream.ingestion.read_run_log())
+    out = logs[0]
+    for p in logs[1:]:
+        out = out.unionByName(p)
+    return out.select("source_file", "target_table", "status", "rows_read", "rows_loaded",
+                      "rows_rejected")
+
+
+def stream_reject_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.contracts import ALL_FEEDS
+    from shelfwise.streaming.feeds import RejectCounts, reject_rate_report
+    apply_job_conf(spark)
+    base = new_workspace(spark, "stream-rejects")
+    counts = RejectCounts(base)
+    for c in ALL_FEEDS:
+        _stream_feed(spark, data_dir, c.feed, f"stream-rejects-{c.feed}", lambda root: counts)
+    return reject_rate_report(spark, counts.path)
+
+
+def stream_hourly_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.streaming.feeds import HourlyOrders, hourly_report
+    _, _, hourly = _stream_feed(spark, data_dir, "orders", "stream-hourly",
+                                lambda root: HourlyOrders(spark, root))
+    return hourly_report(spark, hourly.counts_path)
+
+
+def stream_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.streaming.feeds import InventoryAlerts, alerts_report
+    _, _, alerts = _stream_feed(spark, data_dir, "inventory_snapshots", "stream-alerts",
+                                lambda root: InventoryAlerts(spark, root))
+    return alerts_report(spark, alerts.alerts_path)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.plans.build import build_star_schema, model_row_counts
+    wh, _ = build_star_schema(spark, data_dir)
+    return model_row_counts(wh)

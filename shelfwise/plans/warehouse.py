@@ -127,9 +127,9 @@ class Warehouse:
         Later plans start from the written tables, so they stay shallow and a lost executor
         recomputes from those files instead of from the delivered feeds.
         """
-        from shelfwise.plans.layers import MaterializedRawLayer
+        from shelfwise.plans.layers import MaterializedRawLayer, StoredRawLayer
         store = self._require_store()
-        if not isinstance(self.raw, MaterializedRawLayer):
+        if not isinstance(self.raw, (MaterializedRawLayer, StoredRawLayer)):
             self.raw = MaterializedRawLayer(self.raw, store)
             self._memo = {}
         wanted = set(models) if models is not None else {m for m, _ in self.BUILD_ORDER}

@@ -34,8 +34,11 @@ READ_OPTIONS = {
 }
 
 
-def write_feed_csv(delivered: DataFrame, contract: FeedContract, out_dir: str) -> str:
-    """Write one CSV file per delivery file; a file delivered twice is written once."""
+def write_feed_csv(delivered: DataFrame, contract: FeedContract, out_dir: str,
+                   mode: str = "overwrite") -> str:
+    """Write one CSV file per delivery file; a file delivered twice is written once.
+
+    ``mode="append"`` adds files to a landing folder that a stream reads."""
     path = f"{out_dir.rstrip('/')}/{contract.feed}"
     cols = [c for c in contract.column_names if c in delivered.columns]
     lines = (delivered.dropDuplicates(["source_file", "line_number"])
@@ -43,7 +46,7 @@ def write_feed_csv(delivered: DataFrame, contract: FeedContract, out_dir: str) -
     (lines.repartition("source_file")
      .sortWithinPartitions("source_file", "line_number")
      .drop("line_number")
-     .write.mode("overwrite").options(**WRITE_OPTIONS)
+     .write.mode(mode).options(**WRITE_OPTIONS)
      .partitionBy("source_file").csv(path))
     return path
 
@@ -56,3 +59,16 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     w = Window.partitionBy("_file").orderBy("_pos")
     return (df.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint"))
             .drop("_file", "_pos"))
+
+
+def source_file_of(path_col) -> "F.Column":
+    """The delivery file name of a CSV written by ``write_feed_csv``, from its folder name."""
+    return F.regexp_extract(path_col, r"source_file=([^/]+)/[^/]*$", 1)
+
+
+def number_lines(df: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Line numbers from file order (header is line 1); each file must be read by one task."""
+    w = Window.partitionBy(file_col).orderBy("_pos")
+    return (df.withColumn("_pos", F.monotonically_increasing_id())
+            .withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint"))
+            .drop("_pos"))
