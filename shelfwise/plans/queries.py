@@ -574,3 +574,19 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.plans.build import build_star_schema, model_row_counts
     wh, _ = build_star_schema(spark, data_dir)
     return model_row_counts(wh)
+
+
+# forecasting ------------------------------------------------------------------------------
+
+def stockout_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.forecasting import stockout_risk
+    wh = warehouse(spark, data_dir, "stockout-risk").materialize(
+        ["dim_product", "latest_orders", "int_order_items_enriched", "int_inventory_enriched",
+         "daily_inventory"])
+    return stockout_risk(wh.daily_inventory(), wh.enriched())
+
+
+def demand_forecast_store_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfwise.operators.forecasting import demand_forecast
+    wh = warehouse(spark, data_dir, "demand-forecast")
+    return demand_forecast(wh.enriched(), wh.daily_inventory())
