@@ -590,3 +590,17 @@ def demand_forecast_store_product(spark: SparkSession, data_dir: str) -> DataFra
     from shelfwise.operators.forecasting import demand_forecast
     wh = warehouse(spark, data_dir, "demand-forecast")
     return demand_forecast(wh.enriched(), wh.daily_inventory())
+
+
+def stream_sales_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact kept current from order and order-line file streams."""
+    from shelfwise.contracts import ORDER_ITEMS, ORDERS
+    from shelfwise.sources.feeds import read_feed_table
+    from shelfwise.streaming.feeds import stream_sales_fact
+    wh = warehouse(spark, data_dir, "stream-sales")
+    snapshot = wh.customer_snapshot()
+    products = wh.store.write("stg_products", wh.stg("products", lineage=True))
+    stores = wh.store.write("stg_stores", wh.stg("stores", lineage=True))
+    return stream_sales_fact(spark, read_feed_table(spark, data_dir, ORDERS),
+                             read_feed_table(spark, data_dir, ORDER_ITEMS),
+                             new_workspace(spark, "stream-sales-fact"), products, stores, snapshot)
