@@ -1,0 +1,42 @@
+import duckdb
+import pandas as pd
+import pytest
+
+from shelfwise.contracts import ALL_FEEDS
+from shelfwise.operators.sql import reference_sql
+from shelfwise.plans import queries
+
+
+def duck(folder):
+    con = duckdb.connect()
+    for c in ALL_FEEDS:
+        con.execute(f"CREATE VIEW {c.table} AS SELECT * FROM read_parquet('{folder}/{c.table}.parquet')")
+    return con
+
+
+def frame(df, keys):
+    return df.sort_values(keys).reset_index(drop=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,keys", [
+    ("validate_feed_rows", ["source_file", "line_number"]),
+    ("validation_summary", ["source_file"]),
+    ("repeated_file_deliveries", ["source_file"]),
+])
+def test_job_matches_reference_sql(spark, data_root, folder, name, keys):
+    path = f"{data_root}/{folder}"
+    expected = duck(path).execute(reference_sql(name)).df()
+    got = getattr(queries, name)(spark, path).toPandas()
+    cols = list(expected.columns)
+    got = frame(got[cols], keys)
+    expected = frame(expected, keys)
+    for c in cols:
+        if pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
+            got[c] = got[c].astype("int64")
+            expected[c] = expected[c].astype("int64")
+        else:
+            got[c] = got[c].astype(object).where(got[c].notna(), None)
+            expected[c] = expected[c].astype(object).where(expected[c].notna(), None)
+    assert len(got) == len(expected)
+    pd.testing.assert_frame_equal(got, expected, check_dtype=False)
