@@ -38,12 +38,22 @@ def sql_missing_to_null(name: str) -> str:
     return f"CASE WHEN {q(name)} IN ({_TOKENS_SQL}) THEN NULL ELSE CAST({q(name)} AS STRING) END"
 
 
-def sql_is_blank(name: str) -> str:
-    return f"({q(name)} IS NULL OR {q(name)} RLIKE r'{_BLANK}')"
+# The Unicode White_Space characters, as SQL string escapes: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space, line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+_WHITE_SPACE_SQL = ("\\t\\n\\u000B\\f\\r \\u0085\\u00A0\\u1680"
+                    + "".join(f"\\u{c:04X}" for c in range(0x2000, 0x200B))
+                    + "\\u2028\\u2029\\u202F\\u205F\\u3000")
 
 
 def sql_strip_ws(name: str) -> str:
-    return f"regexp_replace({q(name)}, r'{_EDGE_SPACE}', '')"
+    """Leading and trailing Unicode white space removed (a character-set trim, no regex)."""
+    return f"trim(BOTH '{_WHITE_SPACE_SQL}' FROM {q(name)})"
+
+
+def sql_is_blank(name: str) -> str:
+    return f"({q(name)} IS NULL OR {sql_strip_ws(name)} = '')"
 
 
 def missing_to_null(c: str) -> Column:

@@ -152,15 +152,18 @@ def missing_column_outcomes(lines: DataFrame, missing: list[str], run: LoadRun)
 
 
 def raw_rows(checked: DataFrame, outcomes: DataFrame, contract: FeedContract,
-             run: LoadRun) -> DataFrame:
-    """Typed valid lines of files that load, with lineage columns, in raw table order."""
+             run: LoadRun, keep_position: bool = False) -> DataFrame:
+    """Typed valid lines of files that load, with lineage columns, in raw table order.
+
+    ``keep_position`` adds the line number at the end, for writers that cluster by it."""
     loading = outcomes.filter(F.col("status") != STATUS_FAILED).select("source_file", "batch_id")
     valid = checked.filter(F.col("validation_error").isNull())
+    position = [F.col("line_number")] if keep_position else []
     return (valid.join(loading, "source_file")
             .select(*typed_columns(contract, checked.columns),
                     ts_lit(run.started_at).alias("_ingested_at"),
                     F.col("source_file").alias("_source_file"),
-                    F.col("batch_id").alias("_batch_id")))
+                    F.col("batch_id").alias("_batch_id"), *position))
 
 
 def quarantine_rows(checked: DataFrame, contract: FeedContract, run: LoadRun) -> DataFrame:

@@ -44,6 +44,16 @@ RUN_LOG_SCHEMA = T.StructType([
 WRITE_STEPS = ("raw", "quarantine", "run_log")
 
 
+def clustered(df: DataFrame, batch_col: str, file_col: str) -> DataFrame:
+    """Range-partition rows by batch, file and line before a partitioned write.
+
+    Each task then holds consecutive lines of few files, so a write makes about one file per
+    delivery file instead of one per task and file; a very large delivery file still spreads
+    over several tasks because the line number is part of the range key.
+    """
+    return df.repartitionByRange(batch_col, file_col, "line_number")
+
+
 class StopRequested(RuntimeError):
     """Raised on purpose between two writes, to exercise a restart."""
 
@@ -79,12 +89,14 @@ class Ingestion:
         checked = loading.check_lines(lines, contract).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             outcomes = loading.file_outcomes(checked, self.run).persist(StorageLevel.MEMORY_AND_DISK)
-            raw = loading.raw_rows(checked, outcomes, contract, self.run)
-            (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            raw = loading.raw_rows(checked, outcomes, contract, self.run, keep_position=True)
+            (clustered(raw, "_batch_id", "_source_file").drop("line_number")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("_batch_id", "_source_file").parquet(self.raw_path(contract)))
             self._maybe_stop("raw", stop_after)
             rejected = loading.quarantine_rows(checked, contract, self.run)
-            (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (clustered(rejected, "batch_id", "source_file")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "source_file").parquet(self.quarantine_path))
             self._maybe_stop("quarantine", stop_after)
             self._write_run_log(outcomes, contract)

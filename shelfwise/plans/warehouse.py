@@ -113,6 +113,7 @@ class Warehouse:
         ("int_inventory_enriched", "inv_enriched:True"), ("daily_inventory", "daily_inventory"),
         ("fct_sales", "fct_sales"), ("fct_inventory_daily", "fct_inventory_daily"),
     )
+    MONTH_PARTITIONED = ("fct_sales", "fct_inventory_daily")
     _BUILDERS = {
         "dim_date": "dim_date", "dim_product": "dim_product", "dim_store": "dim_store",
         "customer_snapshot": "customer_snapshot", "dim_customer": "dim_customer",
@@ -143,7 +144,13 @@ class Warehouse:
                 df = self.inventory_enriched(lineage=True)
             else:
                 df = getattr(self, self._BUILDERS[model])()
-            self._memo[key] = store.write(model, df)
+            if model in self.MONTH_PARTITIONED:
+                # Facts are laid out by month so later reads and merges prune whole months.
+                written = store.write(model, df.withColumn("month", facts.order_month("date_key")),
+                                      partition_by=["month"])
+                self._memo[key] = written.select(*df.columns)
+            else:
+                self._memo[key] = store.write(model, df)
         return self
 
     def checked_models(self) -> dict[str, DataFrame]:

@@ -41,8 +41,7 @@ def write_feed_csv(delivered: DataFrame, contract: FeedContract, out_dir: str,
     ``mode="append"`` adds files to a landing folder that a stream reads."""
     path = f"{out_dir.rstrip('/')}/{contract.feed}"
     cols = [c for c in contract.column_names if c in delivered.columns]
-    lines = (delivered.dropDuplicates(["source_file", "line_number"])
-             .select("source_file", "line_number", *cols))
+    lines = delivered.select("source_file", "line_number", *cols).distinct()
     (lines.repartition("source_file")
      .sortWithinPartitions("source_file", "line_number")
      .drop("line_number")

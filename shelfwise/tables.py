@@ -50,7 +50,7 @@ class TableStore:
         commit = self.spark.createDataFrame([(name, path, now, self._seq)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commit_log)
         self._current[name] = path
-        return self.read(name, columns=df.columns)
+        return self.read(name)
 
     def current_path(self, name: str) -> str | None:
         if name in self._current:
