@@ -94,17 +94,14 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, written partitioned by order month and read back."""
-    wh = warehouse(spark, data_dir, "fct-sales").materialize(
-        ["dim_product", "dim_store", "customer_snapshot", "dim_customer", "current_customers",
-         "latest_orders", "int_order_items_enriched", "fct_sales"])
+    wh = warehouse(spark, data_dir, "fct-sales").materialize(["fct_sales"], include_raw=False)
     return wh.fct_sales()
 
 
 def fct_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily inventory fact, written partitioned by snapshot month and read back."""
-    wh = warehouse(spark, data_dir, "fct-inventory").materialize(
-        ["dim_product", "dim_store", "int_inventory_enriched", "daily_inventory",
-         "fct_inventory_daily"])
+    wh = warehouse(spark, data_dir, "fct-inventory").materialize(["fct_inventory_daily"],
+                                                                   include_raw=False)
     return wh.fct_inventory_daily()
 
 

@@ -122,15 +122,16 @@ class Warehouse:
         "fct_sales": "fct_sales", "fct_inventory_daily": "fct_inventory_daily",
     }
 
-    def materialize(self, models: list[str] | None = None) -> "Warehouse":
-        """Write the raw layer and the listed models as tables and read them from then on.
+    def materialize(self, models: list[str] | None = None, include_raw: bool = True) -> "Warehouse":
+        """Write the listed models (and, unless ``include_raw`` is false, the raw layer) as
+        tables and read them from then on.
 
         Later plans start from the written tables, so they stay shallow and a lost executor
         recomputes from those files instead of from the delivered feeds.
         """
         from shelfwise.plans.layers import MaterializedRawLayer, StoredRawLayer
         store = self._require_store()
-        if not isinstance(self.raw, (MaterializedRawLayer, StoredRawLayer)):
+        if include_raw and not isinstance(self.raw, (MaterializedRawLayer, StoredRawLayer)):
             self.raw = MaterializedRawLayer(self.raw, store)
             self._memo = {}
         wanted = set(models) if models is not None else {m for m, _ in self.BUILD_ORDER}
