@@ -521,7 +521,7 @@ def fct_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 # streams ----------------------------------------------------------------------------------
 
 def _stream_feed(spark: SparkSession, data_dir: str, feed: str, label: str, on_batch_factory=None,
-                 waves: int = 3):
+                 waves: int = 2):
     import uuid
     from shelfwise.contracts import BY_FEED
     from shelfwise.sources.feeds import read_feed_table

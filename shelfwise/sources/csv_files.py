@@ -35,10 +35,11 @@ READ_OPTIONS = {
 
 
 def write_feed_csv(delivered: DataFrame, contract: FeedContract, out_dir: str,
-                   mode: str = "overwrite") -> str:
+                   mode: str = "errorifexists") -> str:
     """Write one CSV file per delivery file; a file delivered twice is written once.
 
-    ``mode="append"`` adds files to a landing folder that a stream reads."""
+    The folder must not exist yet, unless ``mode="append"`` adds files to a landing folder
+    that a stream reads."""
     path = f"{out_dir.rstrip('/')}/{contract.feed}"
     cols = [c for c in contract.column_names if c in delivered.columns]
     lines = delivered.select("source_file", "line_number", *cols).distinct()

@@ -3,8 +3,7 @@
 A rebuilt table is written to a new version folder and only then committed, by appending a
 row to a small commit log; readers take the latest committed version. A table is therefore
 never overwritten while a plan reads it, and a failed rebuild leaves the previous version
-current. Append-only tables (raw and audit) live at fixed paths, partitioned by batch, so a
-rerun of a batch replaces exactly that batch's partitions.
+current.
 """
 
 from __future__ import annotations
@@ -76,17 +75,3 @@ class TableStore:
             raise KeyError(f"table {name} has no committed version under {self.root}")
         df = self.spark.read.parquet(path)
         return df.select(*columns) if columns else df
-
-    def append_batches(self, name: str, df: DataFrame, batch_col: str) -> None:
-        """Write ``df`` into the append-only table ``name``, replacing only the batches it holds."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(batch_col).parquet(self.path_of(name)))
-
-    def read_appended(self, name: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path_of(name))
-        except Exception:
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema)
-        return df.select(*columns)
