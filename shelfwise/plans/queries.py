@@ -609,3 +609,11 @@ def stream_sales_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_sales_fact(spark, read_feed_table(spark, data_dir, ORDERS),
                              read_feed_table(spark, data_dir, ORDER_ITEMS),
                              new_workspace(spark, "stream-sales-fact"), products, stores, snapshot)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: batch outcome, incremental fact sizes and failed checks after the
+    nightly job of that day, all days replayed in one pass."""
+    from shelfwise.plans.nightly import nightly_report
+    wh = warehouse(spark, data_dir, "nightly").materialize([], include_raw=True)
+    return nightly_report(wh, _run_days(wh))
