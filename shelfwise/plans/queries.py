@@ -273,20 +273,22 @@ def ingest_selected_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop every batch after its raw write, then after its quarantine write, then rerun it
-    to completion under the same batch ids; report each table's final row count."""
+    """Stop every day's batch between two of its writes (after the raw write for some feeds,
+    after the quarantine write for others), rerun it to completion under the same batch ids,
+    and report each table's final row count."""
     import uuid
     from shelfwise.contracts import ALL_FEEDS
     from shelfwise.plans.ingest import StopRequested
-    run_id = uuid.uuid4().hex
-    ing = _ingestion(spark, "ingest-restart", run_id)
-    for stop in ("raw", "quarantine", None):
-        for contract in ALL_FEEDS:
-            from shelfwise.sources.feeds import feed_lines
-            try:
-                ing.ingest_feed(feed_lines(spark, data_dir, contract), contract, stop_after=stop)
-            except StopRequested:
-                pass
+    from shelfwise.sources.feeds import feed_lines
+    ing = _ingestion(spark, "ingest-restart", uuid.uuid4().hex)
+    for i, contract in enumerate(ALL_FEEDS):
+        try:
+            ing.ingest_feed(feed_lines(spark, data_dir, contract), contract,
+                            stop_after="raw" if i % 2 == 0 else "quarantine")
+        except StopRequested:
+            pass
+    for contract in ALL_FEEDS:
+        ing.ingest_feed(feed_lines(spark, data_dir, contract), contract)
     counts = [(c.target_table, ing.read_raw(c).count()) for c in ALL_FEEDS]
     counts.append(("QUARANTINE", ing.read_quarantine().count()))
     counts.append(("RUN_LOG", ing.read_run_log().count()))
