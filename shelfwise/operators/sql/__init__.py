@@ -1,12 +1,12 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them."""
+"""SQL (DuckDB dialect) stating what some jobs return, used to test them."""
 
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-REFERENCE_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries")
+EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries")

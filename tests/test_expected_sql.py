@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from shelfwise.contracts import ALL_FEEDS
-from shelfwise.operators.sql import reference_sql
+from shelfwise.operators.sql import expected_sql
 from shelfwise.plans import queries
 
 
@@ -24,9 +24,9 @@ def frame(df, keys):
     ("validation_summary", ["source_file"]),
     ("repeated_file_deliveries", ["source_file"]),
 ])
-def test_job_matches_reference_sql(spark, data_root, folder, name, keys):
+def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
-    expected = duck(path).execute(reference_sql(name)).df()
+    expected = duck(path).execute(expected_sql(name)).df()
     got = getattr(queries, name)(spark, path).toPandas()
     cols = list(expected.columns)
     got = frame(got[cols], keys)
