@@ -9,4 +9,5 @@ def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries")
+EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries",
+                    "latest_order_state")

@@ -23,6 +23,7 @@ def frame(df, keys):
     ("validate_feed_rows", ["source_file", "line_number"]),
     ("validation_summary", ["source_file"]),
     ("repeated_file_deliveries", ["source_file"]),
+    ("latest_order_state", ["order_id"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
