@@ -10,4 +10,4 @@ def expected_sql(name: str) -> str:
 
 
 EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries",
-                    "latest_order_state")
+                    "latest_order_state", "daily_store_sales")

@@ -15,7 +15,7 @@ def duck(folder):
 
 
 def frame(df, keys):
-    return df.sort_values(keys).reset_index(drop=True)
+    return df.sort_values(keys, na_position="first").reset_index(drop=True)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -24,6 +24,7 @@ def frame(df, keys):
     ("validation_summary", ["source_file"]),
     ("repeated_file_deliveries", ["source_file"]),
     ("latest_order_state", ["order_id"]),
+    ("daily_store_sales", ["sales_date", "store_id"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -33,7 +34,13 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     got = frame(got[cols], keys)
     expected = frame(expected, keys)
     for c in cols:
-        if pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
+        if c.endswith("_date"):
+            got[c] = pd.to_datetime(got[c])
+            expected[c] = pd.to_datetime(expected[c])
+        elif c in ("units", "revenue", "gross_margin", "completed_revenue"):
+            got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
+            expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
+        elif pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
             got[c] = got[c].astype("int64")
             expected[c] = expected[c].astype("int64")
         else:
