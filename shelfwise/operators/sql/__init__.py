@@ -10,4 +10,5 @@ def expected_sql(name: str) -> str:
 
 
 EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries",
-                    "latest_order_state", "daily_store_sales")
+                    "latest_order_state", "daily_store_sales",
+                    "revenue_margin_by_quarter_region_category")

@@ -25,6 +25,7 @@ def frame(df, keys):
     ("repeated_file_deliveries", ["source_file"]),
     ("latest_order_state", ["order_id"]),
     ("daily_store_sales", ["sales_date", "store_id"]),
+    ("revenue_margin_by_quarter_region_category", ["fiscal_period", "region", "category"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -37,6 +38,9 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
         if c.endswith("_date"):
             got[c] = pd.to_datetime(got[c])
             expected[c] = pd.to_datetime(expected[c])
+        elif c == "margin_pct":
+            got[c] = got[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
+            expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
         elif c in ("units", "revenue", "gross_margin", "completed_revenue"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
