@@ -11,4 +11,6 @@ def expected_sql(name: str) -> str:
 
 EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_deliveries",
                     "latest_order_state", "daily_store_sales",
-                    "revenue_margin_by_quarter_region_category")
+                    "revenue_margin_by_quarter_region_category", "int_order_items_enriched",
+                    "basket_size_by_store", "discount_depth_by_category_month",
+                    "payment_method_share_monthly")

@@ -26,6 +26,10 @@ def frame(df, keys):
     ("latest_order_state", ["order_id"]),
     ("daily_store_sales", ["sales_date", "store_id"]),
     ("revenue_margin_by_quarter_region_category", ["fiscal_period", "region", "category"]),
+    ("int_order_items_enriched", ["order_item_id"]),
+    ("basket_size_by_store", ["store_id"]),
+    ("discount_depth_by_category_month", ["month", "category"]),
+    ("payment_method_share_monthly", ["month", "payment_method"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -38,10 +42,13 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
         if c.endswith("_date"):
             got[c] = pd.to_datetime(got[c])
             expected[c] = pd.to_datetime(expected[c])
-        elif c == "margin_pct":
+        elif c in ("margin_pct", "gross_margin_pct", "avg_lines", "avg_units", "avg_order_value",
+                   "discount_rate", "discounted_share", "order_share"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
-        elif c in ("units", "revenue", "gross_margin", "completed_revenue"):
+        elif c in ("units", "revenue", "gross_margin", "completed_revenue", "quantity", "unit_price",
+                   "discount_amount", "line_total", "unit_cost", "gross_margin_amount", "gross",
+                   "discount"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
         elif pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
