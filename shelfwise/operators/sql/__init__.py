@@ -13,4 +13,6 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "latest_order_state", "daily_store_sales",
                     "revenue_margin_by_quarter_region_category", "int_order_items_enriched",
                     "basket_size_by_store", "discount_depth_by_category_month",
-                    "payment_method_share_monthly")
+                    "payment_method_share_monthly", "top_products_by_category",
+                    "order_status_mix_monthly", "orphan_order_lines", "late_arriving_orders",
+                    "order_status_history")

@@ -30,6 +30,11 @@ def frame(df, keys):
     ("basket_size_by_store", ["store_id"]),
     ("discount_depth_by_category_month", ["month", "category"]),
     ("payment_method_share_monthly", ["month", "payment_method"]),
+    ("top_products_by_category", ["category", "rank"]),
+    ("order_status_mix_monthly", ["month", "status"]),
+    ("orphan_order_lines", ["_source_file", "order_item_id", "issue"]),
+    ("late_arriving_orders", ["order_id"]),
+    ("order_status_history", ["order_id", "status"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -39,11 +44,11 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     got = frame(got[cols], keys)
     expected = frame(expected, keys)
     for c in cols:
-        if c.endswith("_date"):
-            got[c] = pd.to_datetime(got[c])
-            expected[c] = pd.to_datetime(expected[c])
+        if c.endswith("_date") or c.endswith("_at"):
+            got[c] = pd.to_datetime(got[c]).astype("datetime64[ns]")
+            expected[c] = pd.to_datetime(expected[c]).astype("datetime64[ns]")
         elif c in ("margin_pct", "gross_margin_pct", "avg_lines", "avg_units", "avg_order_value",
-                   "discount_rate", "discounted_share", "order_share"):
+                   "discount_rate", "discounted_share", "order_share", "share"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
         elif c in ("units", "revenue", "gross_margin", "completed_revenue", "quantity", "unit_price",
