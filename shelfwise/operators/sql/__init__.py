@@ -15,4 +15,5 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "basket_size_by_store", "discount_depth_by_category_month",
                     "payment_method_share_monthly", "top_products_by_category",
                     "order_status_mix_monthly", "orphan_order_lines", "late_arriving_orders",
-                    "order_status_history")
+                    "order_status_history", "stg_orders", "stg_order_items", "stg_products",
+                    "check_accepted_range", "quarantine_reason_counts")

@@ -35,14 +35,19 @@ def frame(df, keys):
     ("orphan_order_lines", ["_source_file", "order_item_id", "issue"]),
     ("late_arriving_orders", ["order_id"]),
     ("order_status_history", ["order_id", "status"]),
+    ("stg_orders", None),
+    ("stg_order_items", None),
+    ("stg_products", None),
+    ("check_accepted_range", ["model", "column_name", "value"]),
+    ("quarantine_reason_counts", ["feed", "reason"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
     expected = duck(path).execute(expected_sql(name)).df()
     got = getattr(queries, name)(spark, path).toPandas()
     cols = list(expected.columns)
-    got = frame(got[cols], keys)
-    expected = frame(expected, keys)
+    keys = keys or cols
+    got = got[cols]
     for c in cols:
         if c.endswith("_date") or c.endswith("_at"):
             got[c] = pd.to_datetime(got[c]).astype("datetime64[ns]")
@@ -53,7 +58,7 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
         elif c in ("units", "revenue", "gross_margin", "completed_revenue", "quantity", "unit_price",
                    "discount_amount", "line_total", "unit_cost", "gross_margin_amount", "gross",
-                   "discount"):
+                   "discount", "value"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
         elif pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
@@ -62,5 +67,6 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
         else:
             got[c] = got[c].astype(object).where(got[c].notna(), None)
             expected[c] = expected[c].astype(object).where(expected[c].notna(), None)
+    got, expected = frame(got, keys), frame(expected, keys)
     assert len(got) == len(expected)
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
