@@ -16,4 +16,5 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "payment_method_share_monthly", "top_products_by_category",
                     "order_status_mix_monthly", "orphan_order_lines", "late_arriving_orders",
                     "order_status_history", "stg_orders", "stg_order_items", "stg_products",
-                    "check_accepted_range", "quarantine_reason_counts")
+                    "check_accepted_range", "quarantine_reason_counts", "customer_rfm_scores",
+                    "customer_monthly_cohorts", "approx_heavy_hitter_products")

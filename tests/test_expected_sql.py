@@ -40,6 +40,9 @@ def frame(df, keys):
     ("stg_products", None),
     ("check_accepted_range", ["model", "column_name", "value"]),
     ("quarantine_reason_counts", ["feed", "reason"]),
+    ("customer_rfm_scores", ["customer_id"]),
+    ("customer_monthly_cohorts", ["cohort_month", "months_since"]),
+    ("approx_heavy_hitter_products", ["product_id"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -53,12 +56,12 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
             got[c] = pd.to_datetime(got[c]).astype("datetime64[ns]")
             expected[c] = pd.to_datetime(expected[c]).astype("datetime64[ns]")
         elif c in ("margin_pct", "gross_margin_pct", "avg_lines", "avg_units", "avg_order_value",
-                   "discount_rate", "discounted_share", "order_share", "share"):
+                   "discount_rate", "discounted_share", "order_share", "share", "retention"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
         elif c in ("units", "revenue", "gross_margin", "completed_revenue", "quantity", "unit_price",
                    "discount_amount", "line_total", "unit_cost", "gross_margin_amount", "gross",
-                   "discount", "value"):
+                   "discount", "value", "monetary"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
         elif pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
