@@ -17,4 +17,6 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "order_status_mix_monthly", "orphan_order_lines", "late_arriving_orders",
                     "order_status_history", "stg_orders", "stg_order_items", "stg_products",
                     "check_accepted_range", "quarantine_reason_counts", "customer_rfm_scores",
-                    "customer_monthly_cohorts", "approx_heavy_hitter_products")
+                    "customer_monthly_cohorts", "approx_heavy_hitter_products",
+                    "stg_inventory_snapshots", "int_inventory_enriched", "below_reorder_daily_counts",
+                    "stockout_streaks", "inventory_gap_fill")
