@@ -19,4 +19,5 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "check_accepted_range", "quarantine_reason_counts", "customer_rfm_scores",
                     "customer_monthly_cohorts", "approx_heavy_hitter_products",
                     "stg_inventory_snapshots", "int_inventory_enriched", "below_reorder_daily_counts",
-                    "stockout_streaks", "inventory_gap_fill")
+                    "stockout_streaks", "inventory_gap_fill", "dim_product", "dim_store",
+                    "days_of_supply", "revenue_anomaly_days")

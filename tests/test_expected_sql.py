@@ -48,6 +48,10 @@ def frame(df, keys):
     ("below_reorder_daily_counts", ["snapshot_date", "store_id"]),
     ("stockout_streaks", ["store_id", "product_id"]),
     ("inventory_gap_fill", ["snapshot_date", "store_id", "product_id"]),
+    ("dim_product", ["product_id"]),
+    ("dim_store", ["store_id"]),
+    ("days_of_supply", ["store_id", "product_id"]),
+    ("revenue_anomaly_days", ["store_id", "sales_date"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -57,18 +61,19 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     keys = keys or cols
     got = got[cols]
     for c in cols:
-        if c.endswith(("_date", "_at", "_start")):
+        if c.endswith(("_date", "_at", "_start")) or c == "as_of":
             got[c] = pd.to_datetime(got[c]).astype("datetime64[ns]")
             expected[c] = pd.to_datetime(expected[c]).astype("datetime64[ns]")
         elif c in ("margin_pct", "gross_margin_pct", "avg_lines", "avg_units", "avg_order_value",
                    "discount_rate", "discounted_share", "order_share", "share", "retention",
-                   "below_share"):
+                   "below_share", "avg_daily_units", "days_of_supply", "revenue", "mean_28d",
+                   "std_28d", "z"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
         elif c in ("units", "revenue", "gross_margin", "completed_revenue", "quantity", "unit_price",
                    "discount_amount", "line_total", "unit_cost", "gross_margin_amount", "gross",
                    "discount", "value", "monetary", "quantity_on_hand", "quantity_reserved",
-                   "quantity_available", "reorder_point"):
+                   "quantity_available", "reorder_point", "on_hand", "units_28d"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
         elif pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
