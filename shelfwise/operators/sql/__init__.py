@@ -20,4 +20,6 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "customer_monthly_cohorts", "approx_heavy_hitter_products",
                     "stg_inventory_snapshots", "int_inventory_enriched", "below_reorder_daily_counts",
                     "stockout_streaks", "inventory_gap_fill", "dim_product", "dim_store",
-                    "days_of_supply", "revenue_anomaly_days")
+                    "days_of_supply", "revenue_anomaly_days", "ingest_order_feed",
+                    "ingest_order_item_feed", "ingest_product_feed", "ingest_store_feed",
+                    "ingest_inventory_feed", "fct_inventory_daily")

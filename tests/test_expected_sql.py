@@ -52,6 +52,12 @@ def frame(df, keys):
     ("dim_store", ["store_id"]),
     ("days_of_supply", ["store_id", "product_id"]),
     ("revenue_anomaly_days", ["store_id", "sales_date"]),
+    ("ingest_order_feed", None),
+    ("ingest_order_item_feed", None),
+    ("ingest_product_feed", None),
+    ("ingest_store_feed", None),
+    ("ingest_inventory_feed", None),
+    ("fct_inventory_daily", ["inventory_key"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
