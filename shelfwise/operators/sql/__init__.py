@@ -22,4 +22,5 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "stockout_streaks", "inventory_gap_fill", "dim_product", "dim_store",
                     "days_of_supply", "revenue_anomaly_days", "ingest_order_feed",
                     "ingest_order_item_feed", "ingest_product_feed", "ingest_store_feed",
-                    "ingest_inventory_feed", "fct_inventory_daily")
+                    "ingest_inventory_feed", "fct_inventory_daily", "stg_stores",
+                    "product_pair_affinity")

@@ -58,6 +58,8 @@ def frame(df, keys):
     ("ingest_store_feed", None),
     ("ingest_inventory_feed", None),
     ("fct_inventory_daily", ["inventory_key"]),
+    ("stg_stores", None),
+    ("product_pair_affinity", ["product_a", "product_b"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -73,7 +75,7 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
         elif c in ("margin_pct", "gross_margin_pct", "avg_lines", "avg_units", "avg_order_value",
                    "discount_rate", "discounted_share", "order_share", "share", "retention",
                    "below_share", "avg_daily_units", "days_of_supply", "revenue", "mean_28d",
-                   "std_28d", "z"):
+                   "std_28d", "z", "confidence_ab", "confidence_ba", "lift"):
             got[c] = got[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
             expected[c] = expected[c].map(lambda v: None if v is None or v != v else round(float(v), 9))
         elif c in ("units", "revenue", "gross_margin", "completed_revenue", "quantity", "unit_price",
