@@ -93,3 +93,16 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     got, expected = frame(got, keys), frame(expected, keys)
     assert len(got) == len(expected)
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
+
+
+def test_distinct_customer_estimates_stay_within_five_percent(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    exact = duck(path).execute(f"""
+        SELECT store_id, strftime(order_date, '%Y-%m') AS month, count(DISTINCT customer_id) AS n
+        FROM ({expected_sql("latest_order_state")}) latest
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY 1, 2""").df()
+    got = queries.approx_distinct_customers_store_month(spark, path).toPandas()
+    merged = exact.merge(got, on=["store_id", "month"], how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all()  # exactly the groups of the exact answer
+    assert ((merged["customers_est"] - merged["n"]).abs() <= 0.05 * merged["n"]).all()
