@@ -14,6 +14,15 @@ def duck(folder):
     return con
 
 
+def as_number(v):
+    if v is None or v != v:
+        return None
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return v
+
+
 def frame(df, keys):
     return df.sort_values(keys, na_position="first").reset_index(drop=True)
 
@@ -60,6 +69,8 @@ def frame(df, keys):
     ("fct_inventory_daily", ["inventory_key"]),
     ("stg_stores", None),
     ("product_pair_affinity", ["product_a", "product_b"]),
+    ("stg_customers", None),
+    ("check_accepted_values", ["model", "column_name", "value"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
@@ -82,8 +93,8 @@ def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
                    "discount_amount", "line_total", "unit_cost", "gross_margin_amount", "gross",
                    "discount", "value", "monetary", "quantity_on_hand", "quantity_reserved",
                    "quantity_available", "reorder_point", "on_hand", "units_28d"):
-            got[c] = got[c].map(lambda v: None if v is None or v != v else float(v))
-            expected[c] = expected[c].map(lambda v: None if v is None or v != v else float(v))
+            got[c] = got[c].map(as_number)
+            expected[c] = expected[c].map(as_number)
         elif pd.api.types.is_integer_dtype(expected[c]) or pd.api.types.is_integer_dtype(got[c]):
             got[c] = got[c].astype("int64")
             expected[c] = expected[c].astype("int64")
