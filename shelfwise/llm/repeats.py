@@ -2,10 +2,11 @@
 
 Strings of the minimum length are dealt out by an anchor: the piece inside them with the smallest hash.
 Equal strings have equal anchors, so they meet in one group. The strings around one anchor overlap and
-travel as one stretch of text; stretches that are equal as a whole are only counted. For the others a
-Burrows-Wheeler transform is built, and breadth-first backward extension from its shortest common
-prefixes finds longer ones step by step. It stops at the minimum length: what has no value by then
-shares a string of that length.
+form one stretch of text; stretches that are equal as a whole are only counted. The others are cut into
+blocks of neighbouring strings. What all strings of a block have in common becomes a single symbol, and
+blocks without a partner for that symbol are unique. Over the rest a Burrows-Wheeler transform is built,
+and breadth-first backward extension from its shortest common prefixes finds longer ones step by step. It
+stops at the minimum length: what has no value by then shares a string of that length.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from shelfwise.session import cut_lineage, new_workspace
 
 ANCHOR = 32
 SLICE_BYTES = 1 << 20
-CROWD = 20_000
+BLOCK = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 VALUES = np.random.default_rng(5).integers(0, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,7 +60,8 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """Where strings share an anchor: text, first start, number of starts, anchor's hash, stretch's hash."""
+    """Where strings share an anchor: text, first start, number of starts, the anchor's place from there on,
+    its hash, and the stretch's hash."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     data, n, width = np.frombuffer(b"".join(texts), np.uint8), int(ends[-1]), length - ANCHOR + 1
@@ -73,7 +75,7 @@ def stretches(texts: list[bytes], length: int) -> list[np.ndarray]:
     start = np.flatnonzero(new & whole)
     last = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True))
     count = last - start + 1
-    return [text[start], start - (ends - sizes)[text[start]], count, order[anchor[start]].view(np.int64),
+    return [text[start], start - (ends - sizes)[text[start]], count, anchor[start] - start, order[anchor[start]].view(np.int64),
             StringHashes(data, VALUES[1]).of(start, count + length - 1).view(np.int64)]
 
 
@@ -90,14 +92,15 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
                     size += len(t)
                 if held and (size >= SLICE_BYTES or k == len(rows) - 1):
                     # A text above 16 MB is cut into parts that overlap, so that no string is lost.
-                    text, start, count, anchor, stretch = stretches_of_long(held, length)
+                    text, start, count, at, anchor, stretch = stretches_of_long(held, length)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.array(ids)[text]), pa.array(start), pa.array(count.astype(np.int32)),
-                         pa.array(anchor), pa.array(stretch)], ["doc_id", "start", "n", "anchor", "stretch"])
+                         pa.array(at.astype(np.int32)), pa.array(anchor), pa.array(stretch)],
+                        ["doc_id", "start", "n", "at", "anchor", "stretch"])
                     ids, held, size = [], [], 0
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start long, n int, anchor long, stretch long")
+        run, "doc_id long, start long, n int, at int, anchor long, stretch long")
 
 
 def stretches_of_long(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -128,11 +131,13 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size *= 2
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece, which of its strings of ``length`` bytes occur twice or more in all pieces.
+def repeated_starts(pieces: list[bytes], length: int, marks: np.ndarray | None = None,
+                    symbols: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each piece, which of its strings of ``length`` symbols occur twice or more in all pieces.
 
-    Each boundary between neighbours in sorted order has the length of their common prefix. Those of
-    length 0 are known; extending all known ones of one length backwards by each symbol gives all of the next.
+    The byte at a piece's ``marks`` stands for the symbol of that number instead. Each boundary between
+    neighbours in sorted order has the length of their common prefix. Those of length 0 are known;
+    extending all known ones of one length backwards by each symbol gives all of the next.
     """
     sizes = np.array([len(p) for p in pieces])
     ends = np.cumsum(sizes + 1)
@@ -141,14 +146,16 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     inside[ends - 1] = False
     text[inside] = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + len(pieces)
     text[ends - 1] = np.arange(len(pieces))
+    if marks is not None:
+        text[ends - 1 - sizes + marks] = len(pieces) + 256 + symbols
     rank, order = suffix_order(text)
     n, head = len(text), text[order]
     follow = np.append(rank[1:], 0)[order]
     # The transform: rows of one symbol keep the order of what follows them.
     known = np.append(True, head[1:] != head[:-1])
     open_rows, new = np.flatnonzero(~known), np.flatnonzero(known)
-    symbols = np.unique(head[open_rows])
-    blocks = [(int(i), follow[i:j]) for i, j in zip(np.searchsorted(head, symbols), np.searchsorted(head, symbols, "right"))]
+    present = np.unique(head[open_rows])
+    blocks = [(int(i), follow[i:j]) for i, j in zip(np.searchsorted(head, present), np.searchsorted(head, present, "right"))]
     for _ in range(length - 1):
         if not len(new) or not len(open_rows):
             break
@@ -177,33 +184,54 @@ def spans(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 FOUND = "anchor long, stretch long, spans array<struct<first:int,last:int>>"
+BLOCKS = "core long, anchor long, stretch long, first int, mark int, piece binary"
 CUT = (StructType().add("kept", BinaryType()).add("n_bytes", LongType()).add("n_removed", LongType())
        .add("n_spans", LongType()))
 SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
-def compare_stretches(docs: DataFrame, open_classes: DataFrame, length: int) -> DataFrame:
-    """The repeated starts in stretches (anchor, stretch, doc_id, start, n) that differ around one anchor."""
-    wanted = open_classes.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "stretch", "start", "n")).alias("cuts"))
+def blocks_of(text: bytes, cut: dict, length: int) -> Iterator[tuple]:
+    """A stretch's blocks: the hash of what their strings share, the stretch, the first string, and the bytes
+    around the shared part, which one byte stands for. Blocks are counted from the anchor, so equal strings
+    lie in blocks that share the same part."""
+    import xxhash
+
+    start, last, anchor = cut["start"], cut["start"] + cut["n"] - 1, cut["start"] + cut["at"]
+    for low in range(anchor - (anchor - last) // BLOCK * BLOCK - BLOCK + 1, start - BLOCK, -BLOCK):
+        i, j, core = max(low, start), min(low + BLOCK - 1, last), low + BLOCK - 1
+        yield (xxhash.xxh3_64_intdigest(text[core:low + length], anchor - low) - (1 << 63), cut["anchor"], cut["stretch"],
+               i - start, core - i, text[i:core] + b" " + text[low + length:j + length])
+
+
+def compare_stretches(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
+    """The repeated starts in stretches (anchor, stretch, doc_id, start, n, at) that differ around one anchor."""
+    wanted = differing.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "stretch", "start", "n", "at")).alias("cuts"))
+    names = [c.split()[0] for c in BLOCKS.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = [(c["anchor"], c["stretch"], t[c["start"]:c["start"] + c["n"] + length - 1])
-                   for t, cuts in zip((t.encode() for t in b[0].to_pylist()), b[1].to_pylist()) for c in cuts]
-            a, s, piece = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(s, pa.int64()), pa.array(piece, pa.binary())],
-                                             ["anchor", "stretch", "piece"])
+            rows = [r for t, cuts in zip(b[0].to_pylist(), b[1].to_pylist())
+                    for data in (t.encode(),) for c in cuts for r in blocks_of(data, c, length)]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds)], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in sorted_groups(batches, 4000):
-            found = [spans(f) for f in repeated_starts(table.column("piece").to_pylist(), length)]
-            yield pa.RecordBatch.from_arrays(
-                [table.column("anchor").combine_chunks(), table.column("stretch").combine_chunks(),
-                 pa.array([[{"first": i, "last": j} for i, j in f] for f in found], SPANS)], ["anchor", "stretch", "spans"])
-
-    pieces = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "cuts")
-              .mapInArrow(cut, "anchor long, stretch long, piece binary"))
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, FOUND).where(F.size("spans") > 0)
+        for table, starts in sorted_groups(batches, 20_000):
+            size = np.diff(starts)
+            table = table.filter(pa.array(np.repeat(size > 1, size)))
+            if not len(table):
+                continue
+            symbol = np.repeat(np.arange(int((size > 1).sum())), size[size > 1])
+            found = repeated_starts(table.column("piece").to_pylist(), BLOCK, table.column("mark").to_numpy(), symbol)
+            rows = [(a, s, [{"first": first + i, "last": first + j} for i, j in spans(f)]) for a, s, first, f in
+                    zip(*(table.column(c).to_pylist() for c in ("anchor", "stretch", "first")), found) if f.any()]
+            a, s, f = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(s, pa.int64()), pa.array(f, SPANS)],
+                                             ["anchor", "stretch", "spans"])
+
+    blocks = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "cuts")
+              .mapInArrow(cut, BLOCKS))
+    return blocks.repartition("core").sortWithinPartitions("core").mapInArrow(compare, FOUND)
 
 
 @F.arrow_udf(CUT)
@@ -237,9 +265,9 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     twice = every.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1").select("anchor")
     shared = cut_lineage(every.join(twice, "anchor"))
     classes = cut_lineage(shared.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("first")))
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n", "at")).alias("first")))
     kinds = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    differing = classes.join(kinds, "anchor").select("anchor", "stretch", "copies", "first.*", "kinds")
+    differing = classes.join(kinds, "anchor").select("anchor", "stretch", "first.*")
     found = compare_stretches(docs, differing, length)
 
     whole = classes.where("copies > 1").select("anchor", "stretch", F.lit(None).cast("array<struct<first:int,last:int>>").alias("spans"))
