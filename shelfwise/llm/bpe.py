@@ -65,9 +65,11 @@ class ByteBpe:
         self.first_ids = np.array([vocab[s] for s in symbols])
         self.last_ids = np.array([vocab[s + self.word_end] for s in symbols])
         byte_of = {s: b for b, s in enumerate(symbols)}
-        self.token_bytes = [b""] * self.size
+        tokens = [b""] * self.size
         for token, i in [*vocab.items(), *self.special.items()]:
-            self.token_bytes[i] = bytes(byte_of[c] for c in token)
+            tokens[i] = bytes(byte_of[c] for c in token)
+        self.byte_ends = np.append(0, np.cumsum([len(t) for t in tokens]))
+        self.byte_data = np.frombuffer(b"".join(tokens), np.uint8)
         self.forget()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -192,8 +194,10 @@ class ByteBpe:
         text = self.normalizer.normalize_str(text) if self.normalizer else text
         return [text[i:j] for _, (i, j) in self.pre_tokenizer.pre_tokenize_str(text)]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; bytes that form no characters become replacement characters."""
+        _, data = gathered(self.byte_ends, self.byte_data, np.array([len(ids)]), ids)
+        return data.tobytes().decode("utf-8", "replace")
 
 
 def gathered(starts: np.ndarray, values: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,11 +247,14 @@ def bpe_columns(spark: SparkSession, vocabulary: str):
 
     @F.arrow_udf("string")
     def decode_batch(ids: pa.Array) -> pa.Array:
-        bpe = load(shared.value)
-        return pa.array([bpe.decode(i or []) for i in ids.to_pylist()], pa.string())
+        bpe, ends, data = load(shared.value), ids.offsets.to_numpy(), ids.values.to_numpy()
+        return pa.array([bpe.decode(data[i:j]) for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.string())
+
+    # Not marked as deterministic: the planner would encode once more for each use of the ids.
+    once = encode_batch.asNondeterministic()
 
     def encode(text: Column | str) -> Column:
-        return encode_batch(text)
+        return once(text)
 
     def decode(ids: Column | str) -> Column:
         return decode_batch(ids)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from shelfwise.llm.groups import sorted_groups
-from shelfwise.session import cut_lineage, new_workspace
+from shelfwise.session import new_workspace
 
 ANCHOR = 32
 SLICE_BYTES = 1 << 20
@@ -258,14 +258,17 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed runs). Other columns are
     ignored. Rows with one doc_id share their removed spans.
     """
-    spark = docs.sparkSession
-    folder = new_workspace(spark, "stretches")
-    find_stretches(docs, length).write.parquet(folder)
-    every = spark.read.parquet(folder)
+    folder = new_workspace(docs.sparkSession, "stretches")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
+    every = stored(find_stretches(docs, length), "every")
     twice = every.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1").select("anchor")
-    shared = cut_lineage(every.join(twice, "anchor"))
-    classes = cut_lineage(shared.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n", "at")).alias("first")))
+    shared = stored(every.join(twice, "anchor"), "shared")
+    classes = stored(shared.groupBy("anchor", "stretch").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n", "at")).alias("first")), "classes")
     kinds = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     differing = classes.join(kinds, "anchor").select("anchor", "stretch", "first.*")
     found = compare_stretches(docs, differing, length)
