@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Words remembered between batches; with more, a task starts anew.
 WORDS_KEPT = 500_000
+SLICE_ROWS = 1000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -194,10 +195,13 @@ class ByteBpe:
         text = self.normalizer.normalize_str(text) if self.normalizer else text
         return [text[i:j] for _, (i, j) in self.pre_tokenizer.pre_tokenize_str(text)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids; bytes that form no characters become replacement characters."""
-        _, data = gathered(self.byte_ends, self.byte_data, np.array([len(ids)]), ids)
-        return data.tobytes().decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that form no characters become replacement characters."""
+        ids = ids.fill_null([]) if ids.null_count else ids
+        ends, data = gathered(self.byte_ends, self.byte_data, np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy())
+        data = data.tobytes()
+        return pa.array([data[i:j].decode("utf-8", "replace") for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())],
+                        pa.string())
 
 
 def gathered(starts: np.ndarray, values: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,6 +230,11 @@ def pieces(text: str) -> list[str]:
     return [first, *(p[1:] for p in rest)]
 
 
+def by_slice(function, rows: pa.Array) -> pa.Array:
+    """Apply a function a few rows at a time, to bound the memory it needs."""
+    return pa.concat_arrays([function(rows.slice(k, SLICE_ROWS)) for k in range(0, max(len(rows), 1), SLICE_ROWS)])
+
+
 @lru_cache(maxsize=2)
 def load(definition: str) -> ByteBpe:
     return ByteBpe(definition)
@@ -243,12 +252,11 @@ def bpe_columns(spark: SparkSession, vocabulary: str):
 
     @F.arrow_udf("array<int>")
     def encode_batch(text: pa.Array) -> pa.Array:
-        return load(shared.value).encode(text)
+        return by_slice(load(shared.value).encode, text)
 
     @F.arrow_udf("string")
     def decode_batch(ids: pa.Array) -> pa.Array:
-        bpe, ends, data = load(shared.value), ids.offsets.to_numpy(), ids.values.to_numpy()
-        return pa.array([bpe.decode(data[i:j]) for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.string())
+        return by_slice(load(shared.value).decode, ids)
 
     # Not marked as deterministic: the planner would encode once more for each use of the ids.
     once = encode_batch.asNondeterministic()
