@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # A text may be cut before a single space between two visible characters: no word spans that place.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Words remembered between batches; with more, a task starts anew.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 SLICE_ROWS = 1000
 NO_RANK = np.iinfo(np.int64).max
 

@@ -1,0 +1,71 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from shelfwise.llm import quality
+from shelfwise.llm.nearest import nearest
+from shelfwise.llm.queries import URL_RULES, score_toxicity, table
+from shelfwise.llm.toxicity import segments
+from shelfwise.llm.url_filter import judge_urls
+
+
+def test_segments_are_the_best_ones():
+    rng = np.random.default_rng(3)
+    for _ in range(100):
+        s = rng.integers(-4, 4, 25).astype(float)
+        best = max(s[i:j].sum() for i in range(25) for j in range(i + 1, 26))
+        found = segments(s)
+        assert max((x for _, _, x in found), default=min(best, 0)) == pytest.approx(max(best, 0)) or best <= 0
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+
+
+def test_toxicity_on_held_out_labels(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = score_toxicity(spark, folder).where("held_out").join(table(spark, folder, "labels"), "doc_id").toPandas()
+    assert (rows.predicted == rows.toxic).mean() > 0.95
+
+
+def test_quality_without_labels_agrees_with_labels(spark, data_root):
+    docs = table(spark, f"{data_root}/sf0.1", "documents").select("doc_id", "text")
+    rows = quality.score_quality(docs, quality.train(docs)).join(table(spark, f"{data_root}/sf0.1", "labels"), "doc_id").toPandas()
+    kept = rows.quality_score >= 0.5
+    assert kept[rows.quality == 1].mean() > 0.98 and kept[rows.quality == 0].mean() < 0.2
+
+
+def test_nearest_recall_and_exact_scores(spark, data_root):
+    vectors = table(spark, f"{data_root}/sf0.1", "embeddings")
+    odd = spark.createDataFrame([(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [None] * 64)],
+                                "vec_id long, embedding array<float>")
+    both = vectors.select("vec_id", "embedding").union(odd)
+    found = nearest(both, both.where("vec_id % 20 = 0")).toPandas()
+    data = vectors.select("vec_id", "embedding").orderBy("vec_id").toPandas()
+    ids, x, hits, n = data.vec_id.to_numpy(), np.stack(data.embedding.tolist()).astype(float), 0, 0
+    for query, own in found.groupby("query_id"):
+        q = int(np.searchsorted(ids, query))
+        score = x @ x[q]
+        score[q] = -np.inf
+        assert np.allclose(own.score, score[np.searchsorted(ids, own.vec_id)], atol=1e-12)
+        hits += len(set(own.vec_id) & set(ids[np.argsort(-score, kind="stable")[:20]]))
+        n += 20
+    assert found.vec_id.min() >= 0 and hits / n >= 0.9
+
+
+def test_url_rules_and_unwanted_names(spark):
+    urls = ["http://A.example.ORG/es/1", "http://example.org/en/12?x", "http://example.org/en/2", "http://x.com/de/", None, "none",
+            "https://cheappills.example.net/en/1", *(f"https://news{k}.example.net/en/{k}" for k in range(40)),
+            *(f"https://casino-win.example.net/en/{k}" for k in range(4)), "http://x.net#a/b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, URL_RULES).collect()}
+    assert rows[0] == ("a.example.org", "/es/1", "example.org/es/", "block")
+    assert rows[1] == ("example.org", "/en/12", "example.org/en/1", "block")
+    assert rows[2][2:] == ("org/", "allow") and rows[3][2:] == ("com/de/", "block")
+    assert rows[4] == rows[5] == ("", "", None, "allow")
+    assert rows[6][3] == "block" and rows[7][3] == "allow" and rows[len(urls) - 2][3] == "block"
+    assert rows[len(urls) - 1][:2] == ("x.net", "")
+
+
+def test_empty_tables(spark):
+    none = spark.createDataFrame([(1, "a")], "doc_id long, text string").where(F.lit(False))
+    assert quality.score_quality(none, quality.train(none)).count() == 0
+    vectors = spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<double>").where(F.lit(False))
+    assert nearest(vectors, vectors).count() == 0
