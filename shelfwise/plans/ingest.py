@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from shelfwise.contracts import ALL_FEEDS, FeedContract, contract_for
 from shelfwise.operators import loading, validation
 from shelfwise.operators.loading import LoadRun
+from shelfwise.session import read_if_written
 from shelfwise.sources.feeds import feed_lines
 
 QUARANTINE_COLUMNS = ["rejected_id", "batch_id", "source_file", "line_number", "target_table",
@@ -121,23 +122,20 @@ class Ingestion:
 
     # reading -----------------------------------------------------------------------------
     def read_raw(self, contract: FeedContract) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.raw_path(contract))
-        except Exception:
+        df = read_if_written(self.spark, self.raw_path(contract))
+        if df is None:
             return self.spark.createDataFrame([], contract.raw_schema)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in contract.raw_schema.fields])
 
     def read_quarantine(self) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.quarantine_path)
-        except Exception:
+        df = read_if_written(self.spark, self.quarantine_path)
+        if df is None:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
         return df.select(*QUARANTINE_COLUMNS)
 
     def read_run_log(self) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.run_log_path)
-        except Exception:
+        df = read_if_written(self.spark, self.run_log_path)
+        if df is None:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return df.select(*RUN_LOG_COLUMNS)
 

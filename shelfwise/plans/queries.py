@@ -351,7 +351,7 @@ def feed_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for c in ALL_FEEDS:
         path = write_feed_csv(read_feed_table(spark, data_dir, c), c, out_dir)
-        back = read_feed_csv(spark, path)
+        back = read_feed_csv(spark, path, c)
         record = F.create_map(*[x for col in c.column_names if col in back.columns
                                 for x in (F.lit(col), missing_to_null(col))])
         parts.append(back.select(F.lit(c.feed).alias("feed"), "source_file", "line_number",

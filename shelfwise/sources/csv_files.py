@@ -2,7 +2,7 @@
 
 Writing puts every delivery file's lines, in line order, under a header of the feed's
 business columns, in one CSV file per delivery file (folder ``source_file=<name>``).
-Reading takes every value as text, header by name, without type inference, and recovers
+Reading takes every value as text, by the names in each file's own header, and recovers
 each line's number from its position in the file (the header is line 1).
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.contracts import FeedContract
 
@@ -24,8 +25,7 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 READ_OPTIONS = {
-    "header": "true",
-    "inferSchema": "false",
+    "header": "false",  # each file's own first line names its columns
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
@@ -51,24 +51,40 @@ def write_feed_csv(delivered: DataFrame, contract: FeedContract, out_dir: str,
     return path
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def field_schema(contract: FeedContract, spare: int = 16) -> T.StructType:
+    """Fields by position, with room for columns that a file has beyond the contract's."""
+    return T.StructType([T.StructField(f"_f{k}", T.StringType())
+                         for k in range(len(contract.column_names) + spare)])
+
+
+def named_lines(fields: DataFrame, contract: FeedContract) -> DataFrame:
+    """Lines with the contract's columns, found by name in the header of the file they came from.
+
+    ``fields`` has the fields by position and the file's ``_path``; its other columns are kept. A
+    column that a file lacks is NULL there. Lines are numbered per file as it lies in storage (the header
+    is line 1), so two deliveries of one file stay apart. Each file must be read by one task.
+    """
+    position = [c for c in fields.columns if c.startswith("_f")]
+    other = [c for c in fields.columns if c not in position]
+    w = Window.partitionBy("_path").orderBy("_pos")
+    rows = (fields.withColumn("_pos", F.monotonically_increasing_id())
+            .select(*other, F.array(*position).alias("_values"),
+                    F.row_number().over(w).cast("bigint").alias("line_number"),
+                    F.first(F.array(*position)).over(w).alias("_names")))
+    value = {c: F.try_element_at("_values", F.nullif(F.array_position("_names", F.lit(c)), F.lit(0)).cast("int"))
+             for c in contract.column_names}
+    return (rows.filter(F.col("line_number") > 1)
+            .select(*other, "line_number", *(v.alias(c) for c, v in value.items())))
+
+
+def read_feed_csv(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
     """A folder of delivery CSV files as (source_file, line_number, columns as text)."""
-    df = (spark.read.options(**READ_OPTIONS).csv(path)
-          .withColumn("_file", F.col("_metadata.file_path"))
-          .withColumn("_pos", F.monotonically_increasing_id()))
-    w = Window.partitionBy("_file").orderBy("_pos")
-    return (df.withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint"))
-            .drop("_file", "_pos"))
+    fields = (spark.read.schema(field_schema(contract)).options(**READ_OPTIONS).csv(path)
+              .withColumn("_path", F.col("_metadata.file_path")))
+    return (named_lines(fields.select("_path", *[c for c in fields.columns if c.startswith("_f")]), contract)
+            .withColumn("source_file", source_file_of(F.col("_path"))).drop("_path"))
 
 
 def source_file_of(path_col) -> "F.Column":
     """The delivery file name of a CSV written by ``write_feed_csv``, from its folder name."""
     return F.regexp_extract(path_col, r"source_file=([^/]+)/[^/]*$", 1)
-
-
-def number_lines(df: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Line numbers from file order (header is line 1); each file must be read by one task."""
-    w = Window.partitionBy(file_col).orderBy("_pos")
-    return (df.withColumn("_pos", F.monotonically_increasing_id())
-            .withColumn("line_number", (F.row_number().over(w) + 1).cast("bigint"))
-            .drop("_pos"))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import read_if_written
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -54,9 +56,8 @@ class TableStore:
     def current_path(self, name: str) -> str | None:
         if name in self._current:
             return self._current[name]
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
+        log = read_if_written(self.spark, self.commit_log)
+        if log is None:
             return None
         row = (log.filter(F.col("name") == name)
                .orderBy(F.col("committed_at").desc(), F.col("seq").desc())

@@ -15,7 +15,7 @@ def test_values_survive_the_csv_round_trip(spark, workdir):
     schema = ", ".join(f"`{c}` string" for c in STORES.column_names) + ", source_file string, line_number bigint"
     df = spark.createDataFrame(rows, schema)
     path = write_feed_csv(df, STORES, workdir)
-    back = {(r.source_file, r.line_number): r for r in read_feed_csv(spark, path).collect()}
+    back = {(r.source_file, r.line_number): r for r in read_feed_csv(spark, path, STORES).collect()}
     assert len(back) == len(odd) + 1
     for i, v in enumerate(odd):
         got = back[("stores_2025-09-01_s000.csv", i + 2)]
@@ -24,3 +24,17 @@ def test_values_survive_the_csv_round_trip(spark, workdir):
             assert got.store_name in (None, "") or got.store_name in MISSING_TOKENS
         else:
             assert got.store_name == v and got.region == v
+
+
+def test_columns_are_found_by_name_in_each_file(spark, workdir):
+    # Three made-up files: one in the usual order, one reordered with an unknown column, one lacking a column.
+    files = {"stores_2025-09-01_s000.csv": "store_id,store_name,region\nS1,One,West\n",
+             "stores_2025-09-02_s000.csv": "region,extra,store_name,store_id\nEast,?,Two,S2\nNorth,?,Three,S3\n",
+             "stores_2025-09-03_s000.csv": "store_name,store_id\nFour,S4\n"}
+    for name, text in files.items():
+        lines = spark.createDataFrame([(text.rstrip("\n"),)], "value string").coalesce(1)
+        lines.write.text(f"{workdir}/store_feed/source_file={name}")
+    rows = read_feed_csv(spark, f"{workdir}/store_feed", STORES).collect()
+    assert {(r.store_id, r.store_name, r.region, r.source_file[:17], r.line_number) for r in rows} == {
+        ("S1", "One", "West", "stores_2025-09-01", 2), ("S2", "Two", "East", "stores_2025-09-02", 2),
+        ("S3", "Three", "North", "stores_2025-09-02", 3), ("S4", "Four", None, "stores_2025-09-03", 2)}
