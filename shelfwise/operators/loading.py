@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.contracts import DATE, MONEY, QUANTITY, TEXT, TIMESTAMP, FeedColumn, FeedContract
-from shelfwise.functions.expressions import q, sql_is_blank, sql_strip_ws, ts_lit
+from shelfwise.functions.expressions import delivery_date, q, sql_is_blank, sql_strip_ws, ts_lit
 from shelfwise.operators import validation
 
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -140,7 +140,8 @@ def file_outcomes(checked: DataFrame, run: LoadRun) -> DataFrame:
 
 def missing_column_outcomes(lines: DataFrame, missing: list[str], run: LoadRun) -> DataFrame:
     """Every file of a delivery that lacks required columns fails whole, nothing quarantined."""
-    message = f"Source file is missing required column(s): {missing}"
+    message = F.concat(F.col("feed"), F.lit(" file "), F.col("source_file"),
+                       F.lit(f" lacks the required column(s) {', '.join(missing)}"))
     return (lines.groupBy("feed", "source_file", "delivery_date")
             .agg(F.count(F.lit(1)).alias("rows_read"))
             .select("feed", "source_file", "delivery_date",
@@ -148,7 +149,27 @@ def missing_column_outcomes(lines: DataFrame, missing: list[str], run: LoadRun)
                     F.lit(STATUS_FAILED).alias("status"), "rows_read",
                     F.lit(0).cast("bigint").alias("rows_loaded"),
                     F.col("rows_read").alias("rows_rejected"),
-                    F.lit(message).alias("error_message")))
+                    message.alias("error_message")))
+
+
+def whole_file_outcomes(files: DataFrame, run: LoadRun) -> DataFrame:
+    """The outcomes that are settled before any line is validated.
+
+    ``files`` has one row per expected or delivered file: ``lines`` (NULL if it was not delivered),
+    ``lacking`` and ``surplus``. A file that is absent or has a line longer than its header cannot be read, so
+    no line of it counts; one that lacks required columns is read and rejected whole. A file without
+    lines loads, with nothing in it. Files that only need validation are left out.
+    """
+    unreadable = F.col("lines").isNull() | F.col("surplus")
+    error = (F.when(F.col("lines").isNull(), F.lit(" was expected but not delivered"))
+             .when(F.col("surplus"), F.lit(" has a line with more values than its header has columns"))
+             .when(F.col("lacking").isNotNull(), F.concat(F.lit(" lacks the required column(s) "), F.col("lacking"))))
+    lines = F.when(unreadable, F.lit(0)).otherwise(F.col("lines")).cast("bigint")
+    return (files.filter(error.isNotNull() | (F.col("lines") == 0))
+            .select("source_file", run.batch_id(delivery_date("source_file"), F.col("source_file")).alias("batch_id"),
+                    F.when(error.isNull(), F.lit(STATUS_SUCCESS)).otherwise(F.lit(STATUS_FAILED)).alias("status"),
+                    lines.alias("rows_read"), F.lit(0).cast("bigint").alias("rows_loaded"),
+                    lines.alias("rows_rejected"), F.concat(F.col("source_file"), error).alias("error_message")))
 
 
 def raw_rows(checked: DataFrame, outcomes: DataFrame, contract: FeedContract,

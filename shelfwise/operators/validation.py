@@ -20,7 +20,7 @@ class MissingColumnsError(ValueError):
     """A delivery lacks required columns; the whole file fails."""
 
     def __init__(self, missing: list[str]):
-        super().__init__(f"Source file is missing required column(s): {missing}")
+        super().__init__(f"the delivery lacks the required column(s) {', '.join(missing)}")
         self.missing = missing
 
 

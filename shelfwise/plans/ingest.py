@@ -11,6 +11,7 @@ batch id (or replaying a stream's micro-batch) leaves each table as one clean ru
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from shelfwise.contracts import ALL_FEEDS, FeedContract, contract_for
 from shelfwise.operators import loading, validation
 from shelfwise.operators.loading import LoadRun
 from shelfwise.session import read_if_written
-from shelfwise.sources.feeds import feed_lines
+from shelfwise.sources.csv_files import file_checks, read_named_lines
+from shelfwise.sources.feeds import extract_lines, feed_lines
 
 QUARANTINE_COLUMNS = ["rejected_id", "batch_id", "source_file", "line_number", "target_table",
                       "raw_record", "validation_error", "rejected_at"]
@@ -105,6 +107,39 @@ class Ingestion:
         finally:
             checked.unpersist()
 
+    def ingest_files(self, rows: DataFrame, contract: FeedContract, expected: DataFrame | None = None,
+                     on_lines: Callable[[DataFrame], None] | None = None) -> None:
+        """Ingest CSV files, given as ``named_lines``, of which each may fail on its own.
+
+        A file that cannot be read as a whole gets a FAILED row in the run log and nothing else; all others
+        are ingested as usual. ``expected`` (source_file) lists files that must be there: an absent one
+        is logged as FAILED. ``on_lines`` is called with the extracted lines of the readable files.
+        """
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        files = file_checks(rows)
+        if expected is not None:
+            files = files.join(expected.select("source_file").distinct(), "source_file", "full")
+        settled = loading.whole_file_outcomes(files, self.run).persist(StorageLevel.MEMORY_AND_DISK)
+        delivered = rows.filter(F.col("line_number") > 1).join(settled.select("source_file"), "source_file", "left_anti")
+        lines = extract_lines(delivered, contract).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.ingest_feed(lines, contract)
+            self._write_run_log(settled, contract)
+            if on_lines is not None:
+                on_lines(lines)
+        finally:
+            for df in (lines, settled, rows):
+                df.unpersist()
+
+    def ingest_folder(self, folder: str, expected: dict[str, DataFrame] | None = None,
+                      feeds: tuple[FeedContract, ...] = ALL_FEEDS) -> None:
+        """Ingest a folder that holds the CSV files of each feed in a folder named after it.
+
+        ``expected`` maps a feed to the files (source_file) that must be there."""
+        for contract in feeds:
+            self.ingest_files(read_named_lines(self.spark, f"{folder.rstrip('/')}/{contract.feed}", contract), contract,
+                              (expected or {}).get(contract.feed))
+
     def _write_run_log(self, outcomes: DataFrame, contract: FeedContract) -> None:
         rows = loading.run_log_rows(outcomes, contract, self.run)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

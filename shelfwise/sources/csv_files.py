@@ -8,6 +8,7 @@ each line's number from its position in the file (the header is line 1).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,32 +58,59 @@ def field_schema(contract: FeedContract, spare: int = 16) -> T.StructType:
                          for k in range(len(contract.column_names) + spare)])
 
 
+def width(values: str) -> F.Column:
+    """The place of the last field that has a value."""
+    return F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1).otherwise(0)))
+
+
 def named_lines(fields: DataFrame, contract: FeedContract) -> DataFrame:
     """Lines with the contract's columns, found by name in the header of the file they came from.
 
-    ``fields`` has the fields by position and the file's ``_path``; its other columns are kept. A
-    column that a file lacks is NULL there. Lines are numbered per file as it lies in storage (the header
-    is line 1), so two deliveries of one file stay apart. Each file must be read by one task.
+    ``fields`` has the fields by position and the file's ``_path``. A column that a file lacks is NULL
+    there. Lines are numbered per file as it lies in storage, so two deliveries of one file stay apart.
+    The header is line 1 and stays in, so that a file without further lines is seen. ``lacking`` names the
+    required columns that the header lacks; ``surplus`` marks a line with a value beyond the header's last
+    column. Each file must be read by one task.
     """
     position = [c for c in fields.columns if c.startswith("_f")]
-    other = [c for c in fields.columns if c not in position]
     w = Window.partitionBy("_path").orderBy("_pos")
     rows = (fields.withColumn("_pos", F.monotonically_increasing_id())
-            .select(*other, F.array(*position).alias("_values"),
+            .select("_path", F.array(*position).alias("_values"),
                     F.row_number().over(w).cast("bigint").alias("line_number"),
                     F.first(F.array(*position)).over(w).alias("_names")))
     value = {c: F.try_element_at("_values", F.nullif(F.array_position("_names", F.lit(c)), F.lit(0)).cast("int"))
              for c in contract.column_names}
-    return (rows.filter(F.col("line_number") > 1)
-            .select(*other, "line_number", *(v.alias(c) for c, v in value.items())))
+    lacking = F.concat_ws(", ", *(F.when(~F.array_contains(F.array_compact("_names"), c), F.lit(c))
+                                  for c in contract.required))
+    return rows.select("_path", source_file_of(F.col("_path")).alias("source_file"), "line_number",
+                       *(v.alias(c) for c, v in value.items()),
+                       F.nullif(lacking, F.lit("")).alias("lacking"), (width("_values") > width("_names")).alias("surplus"))
+
+
+def file_checks(rows: DataFrame) -> DataFrame:
+    """Per delivery file of ``named_lines``: its lines below the header, ``lacking`` and ``surplus``.
+
+    Of a file delivered more than once, the worst copy counts."""
+    per_copy = rows.groupBy("_path", "source_file").agg(
+        (F.count("*") - 1).alias("lines"), F.max("lacking").alias("lacking"), F.max("surplus").alias("surplus"))
+    return per_copy.groupBy("source_file").agg(*(F.max(c).alias(c) for c in ("lines", "lacking", "surplus")))
+
+
+def read_named_lines(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
+    """``named_lines`` of a folder of delivery CSV files; none if there is no such folder."""
+    try:
+        fields = spark.read.schema(field_schema(contract)).options(**READ_OPTIONS).csv(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return named_lines(spark.createDataFrame([], field_schema(contract)).withColumn("_path", F.lit("")), contract)
+    return named_lines(fields.withColumn("_path", F.col("_metadata.file_path")), contract)
 
 
 def read_feed_csv(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
     """A folder of delivery CSV files as (source_file, line_number, columns as text)."""
-    fields = (spark.read.schema(field_schema(contract)).options(**READ_OPTIONS).csv(path)
-              .withColumn("_path", F.col("_metadata.file_path")))
-    return (named_lines(fields.select("_path", *[c for c in fields.columns if c.startswith("_f")]), contract)
-            .withColumn("source_file", source_file_of(F.col("_path"))).drop("_path"))
+    return (read_named_lines(spark, path, contract).filter(F.col("line_number") > 1)
+            .select("source_file", "line_number", *contract.column_names))
 
 
 def source_file_of(path_col) -> "F.Column":

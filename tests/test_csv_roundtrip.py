@@ -1,6 +1,8 @@
 from shelfwise.contracts import STORES
 from shelfwise.functions.expressions import MISSING_TOKENS
+from shelfwise.plans.ingest import Ingestion
 from shelfwise.sources.csv_files import read_feed_csv, write_feed_csv
+from shelfwise.streaming.feeds import FeedStream
 
 
 def test_values_survive_the_csv_round_trip(spark, workdir):
@@ -26,14 +28,59 @@ def test_values_survive_the_csv_round_trip(spark, workdir):
             assert got.store_name == v and got.region == v
 
 
+def land(spark, folder, files):
+    for name, text in files.items():
+        lines = spark.createDataFrame([(text.rstrip("\n"),)], "value string").coalesce(1)
+        lines.write.text(f"{folder}/source_file={name}")
+
+
+# Made-up files, each with its own fault, and the run log's status and counts for it.
+FAULTY = {
+    "stores_2025-09-01_s000.csv": ("region,store_name,store_id\nWest,One,S1\nEast,Two,S2\n", "SUCCESS", 2, 2, 0),
+    "stores_2025-09-02_s000.csv": ("store_name,region\nThree,West\nFour,East\n", "FAILED", 2, 0, 2),
+    "stores_2025-09-03_s000.csv": ("store_id,store_name\nS5,Five\nS6,Six,x\n", "FAILED", 0, 0, 0),
+    "stores_2025-09-04_s000.csv": ("store_id,store_name,region\nS7,Seven,West\nS8\n", "PARTIAL", 2, 1, 1),
+    "stores_2025-09-05_s000.csv": ("store_id,store_name\n", "SUCCESS", 0, 0, 0),
+}
+
+
+def assert_faults_are_isolated(ingestion, also=()):
+    log = {(r.source_file, r.status, r.rows_read, r.rows_loaded, r.rows_rejected) for r in ingestion.read_run_log().collect()}
+    assert log == {(name, *outcome) for name, (_, *outcome) in FAULTY.items()} | set(also)
+    assert {(r.store_id, r.store_name, r.region) for r in ingestion.read_raw(STORES).collect()} == {
+        ("S1", "One", "West"), ("S2", "Two", "East"), ("S7", "Seven", "West")}
+    assert [r.source_file for r in ingestion.read_quarantine().collect()] == ["stores_2025-09-04_s000.csv"]
+
+
+def test_a_faulty_file_fails_alone(spark, workdir):
+    land(spark, f"{workdir}/landing/stores", {name: text for name, (text, *_) in FAULTY.items()})
+    absent = "stores_2025-09-06_s000.csv"
+    expected = spark.createDataFrame([(name,) for name in [*FAULTY, absent]], "source_file string")
+    ingestion = Ingestion(spark, f"{workdir}/tables")
+    ingestion.ingest_folder(f"{workdir}/landing", {"stores": expected}, (STORES,))
+    assert_faults_are_isolated(ingestion, [(absent, "FAILED", 0, 0, 0)])
+
+
+def test_a_folder_that_is_absent_fails_all_expected_files(spark, workdir):
+    ingestion = Ingestion(spark, f"{workdir}/tables")
+    expected = spark.createDataFrame([("stores_2025-09-06_s000.csv",)], "source_file string")
+    ingestion.ingest_folder(f"{workdir}/landing", {"stores": expected}, (STORES,))
+    assert [(r.status, r.rows_read) for r in ingestion.read_run_log().collect()] == [("FAILED", 0)]
+
+
+def test_a_faulty_file_fails_alone_in_a_stream(spark, workdir):
+    land(spark, f"{workdir}/landing/stores", {name: text for name, (text, *_) in FAULTY.items()})
+    stream = FeedStream(spark, STORES, f"{workdir}/landing", workdir, "run")
+    stream.run_available()
+    assert_faults_are_isolated(stream.ingestion)
+
+
 def test_columns_are_found_by_name_in_each_file(spark, workdir):
     # Three made-up files: one in the usual order, one reordered with an unknown column, one lacking a column.
     files = {"stores_2025-09-01_s000.csv": "store_id,store_name,region\nS1,One,West\n",
              "stores_2025-09-02_s000.csv": "region,extra,store_name,store_id\nEast,?,Two,S2\nNorth,?,Three,S3\n",
              "stores_2025-09-03_s000.csv": "store_name,store_id\nFour,S4\n"}
-    for name, text in files.items():
-        lines = spark.createDataFrame([(text.rstrip("\n"),)], "value string").coalesce(1)
-        lines.write.text(f"{workdir}/store_feed/source_file={name}")
+    land(spark, f"{workdir}/store_feed", files)
     rows = read_feed_csv(spark, f"{workdir}/store_feed", STORES).collect()
     assert {(r.store_id, r.store_name, r.region, r.source_file[:17], r.line_number) for r in rows} == {
         ("S1", "One", "West", "stores_2025-09-01", 2), ("S2", "Two", "East", "stores_2025-09-02", 2),
