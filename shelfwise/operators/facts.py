@@ -16,18 +16,21 @@ FCT_INVENTORY_COLUMNS = ["inventory_key", "date_key", "store_key", "product_key"
                          "reorder_point", "is_below_reorder_point"]
 
 
-def fct_sales(enriched: DataFrame, current_customers: DataFrame, dim_prod: DataFrame,
+def fct_sales(enriched: DataFrame, current_customers: DataFrame | None, dim_prod: DataFrame,
               dim_st: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Sales fact rows from enriched lines.
 
     ``current_customers`` holds one (customer_id, customer_key) per customer: the version
-    current when the fact is built. A miss on any dimension gives a NULL key.
+    current when the fact is built. A miss on any dimension gives a NULL key; without
+    ``current_customers`` every customer_key is NULL.
     """
-    cust = current_customers.select("customer_id", "customer_key")
     prod = dim_prod.select("product_id", "product_key")
     store = dim_st.select("store_id", "store_key")
-    joined = (enriched.join(cust, "customer_id", "left")
-              .join(prod, "product_id", "left")
+    if current_customers is None:
+        keyed = enriched.withColumn("customer_key", F.lit(None).cast("string"))
+    else:
+        keyed = enriched.join(current_customers.select("customer_id", "customer_key"), "customer_id", "left")
+    joined = (keyed.join(prod, "product_id", "left")
               .join(store, "store_id", "left"))
     return joined.select(
         md5_key("order_item_id").alias("sales_key"), "order_item_id", "order_id",

@@ -53,19 +53,65 @@ def inventory_gap_fill(daily: DataFrame) -> DataFrame:
                          F.col("_snap").isNull().alias("is_filled"))
 
 
-def days_of_supply(daily: DataFrame, enriched: DataFrame,
-                   period_end: _dt.date = _dt.date(2026, 8, 31), window_days: int = 28) -> DataFrame:
-    """Days of stock left at period end from on-hand stock and the last weeks' unit sales."""
+def latest_with_units(daily: DataFrame, enriched: DataFrame, fields: list[str], period_end: _dt.date,
+                      window_days: int) -> DataFrame:
+    """Per store and product the ``fields`` of its latest snapshot by period end (in ``_s``) and the units sold
+    in the last ``window_days`` days (``units``, 0 without sales)."""
     start = period_end - _dt.timedelta(days=window_days - 1)
     latest = (daily.filter(F.col("snapshot_date") <= F.lit(period_end))
-              .groupBy(*PAIR)
-              .agg(F.max_by(F.struct("snapshot_date", "quantity_on_hand"), "snapshot_date")
-                   .alias("_s")))
+              .groupBy(*PAIR).agg(F.max_by(F.struct("snapshot_date", *fields), "snapshot_date").alias("_s")))
     sold = (enriched.filter((F.col("quantity") > 0)
                             & F.to_date("order_date").between(F.lit(start), F.lit(period_end)))
             .groupBy(*PAIR).agg(F.sum("quantity").alias("_units")))
-    joined = latest.join(sold, PAIR, "left")
-    units = F.coalesce(F.col("_units"), F.lit(0)).cast("decimal(38,0)")
+    return latest.join(sold, PAIR, "left").withColumn(
+        "units", F.coalesce(F.col("_units"), F.lit(0)).cast("decimal(38,0)"))
+
+
+def replenishment_plan(daily: DataFrame, enriched: DataFrame, dim_product: DataFrame,
+                       period_end: _dt.date = _dt.date(2026, 8, 31), window_days: int = 28) -> DataFrame:
+    """What to order for each store and product that is below its reorder point: enough to sell on for
+    ``window_days`` at the recent pace and still hold the reorder point. An unknown product or cost gives a
+    NULL cost."""
+    stock = latest_with_units(daily, enriched, ["quantity_available", "reorder_point", "is_below_reorder_point"],
+                              period_end, window_days)
+    quantity = (F.col("_s.reorder_point") + F.col("units") - F.col("_s.quantity_available")).cast("decimal(38,0)")
+    return (stock.filter("_s.is_below_reorder_point")
+            .join(dim_product.select("product_id", "unit_cost"), "product_id", "left")
+            .select(*PAIR, F.col("_s.snapshot_date").alias("as_of"), "_s.quantity_available", "_s.reorder_point",
+                    F.col("units").alias("units_28d"), quantity.alias("order_quantity"),
+                    (quantity * F.col("unit_cost")).cast("decimal(38,2)").alias("order_cost")))
+
+
+def stock_movement_reconciliation(daily: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Each snapshot's stock change since the one before, against the units sold meanwhile.
+
+    What sales do not explain is positive when goods came in and negative when stock was lost. Sales are
+    summed per day and then run along with the snapshots as one total, so that no sale is matched with
+    a range of dates. Lines of cancelled orders do not count.
+    """
+    cancelled = F.coalesce(F.trim("order_status") == "CANCELLED", F.lit(False))
+    sold = (enriched.filter(~cancelled).dropna(subset=[*PAIR, "order_date"])
+            .groupBy(*PAIR, F.to_date("order_date").alias("day")).agg(F.sum("quantity").alias("sold")))
+    events = (daily.select(*PAIR, F.col("snapshot_date").alias("day"), "quantity_on_hand", F.lit(1).alias("is_snapshot"))
+              .unionByName(sold.withColumn("is_snapshot", F.lit(0)), allowMissingColumns=True))
+    upto = (Window.partitionBy(*PAIR).orderBy("day", "is_snapshot")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_order = Window.partitionBy(*PAIR).orderBy("day")
+    snaps = (events.withColumn("total", F.coalesce(F.sum("sold").over(upto), F.lit(0))).filter("is_snapshot = 1")
+             .withColumn("before", F.lag(F.struct("day", "quantity_on_hand", "total")).over(in_order))
+             .filter("before is not null"))
+    change = F.col("quantity_on_hand") - F.col("before.quantity_on_hand")
+    units = F.col("total") - F.col("before.total")
+    return snaps.select(*PAIR, F.col("day").alias("snapshot_date"), F.col("before.day").alias("previous_date"),
+                        change.cast("decimal(11,0)").alias("stock_change"), units.cast("decimal(38,0)").alias("units_sold"),
+                        (change + units).cast("decimal(38,0)").alias("unexplained"))
+
+
+def days_of_supply(daily: DataFrame, enriched: DataFrame,
+                   period_end: _dt.date = _dt.date(2026, 8, 31), window_days: int = 28) -> DataFrame:
+    """Days of stock left at period end from on-hand stock and the last weeks' unit sales."""
+    joined = latest_with_units(daily, enriched, ["quantity_on_hand"], period_end, window_days)
+    units = F.col("units")
     avg = units.cast("double") / F.lit(float(window_days))
     on_hand = F.col("_s.quantity_on_hand")
     return joined.select(

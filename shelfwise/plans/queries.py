@@ -31,8 +31,9 @@ def warehouse(spark: SparkSession, data_dir: str, label: str = "warehouse") -> W
 
 def revenue_margin_by_quarter_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "revenue-margin")
+    sales = wh.sales_measures()
     return reports.revenue_margin_by_quarter_region_category(
-        wh.fct_sales(), wh.dim_date(), wh.dim_store(), wh.dim_product())
+        sales, wh.dim_date(), wh.dim_store(), wh.dim_product())
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,17 +173,17 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "checks")
-    return quality.between_report({"fct_sales": wh.fct_sales()})
+    return quality.between_report({"fct_sales": wh.sales_measures()})
 
 
 def reconcile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "checks")
-    return quality.reconcile_row_count(wh.raw.raw("order_items"), wh.fct_sales())
+    return quality.reconcile_row_count(wh.raw.raw("order_items"), wh.sales_measures())
 
 
 def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "checks")
-    return quality.reconcile_revenue(wh.raw.raw("order_items"), wh.fct_sales())
+    return quality.reconcile_revenue(wh.raw.raw("order_items"), wh.sales_measures())
 
 
 def check_one_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,6 +423,29 @@ def days_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply(wh.daily_inventory(), wh.enriched())
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order, and at what cost, for each store and product below its reorder point."""
+    from shelfwise.operators.inventory import replenishment_plan as plan
+    wh = warehouse(spark, data_dir)
+    return plan(wh.daily_inventory(), wh.enriched(), wh.dim_product())
+
+
+def stock_movement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock changes between snapshots against units sold: goods received and unexplained losses."""
+    from shelfwise.operators.inventory import stock_movement_reconciliation as reconcile
+    wh = warehouse(spark, data_dir)
+    return reconcile(wh.daily_inventory(), wh.enriched())
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's completed revenue changes after month end, as later files arrive."""
+    from shelfwise.operators.incremental import sales_segments
+    from shelfwise.session import cut_lineage
+    wh = warehouse(spark, data_dir)
+    return reports.monthly_revenue_restatement(cut_lineage(
+        sales_segments(wh.stg("order_items", lineage=True), wh.stg("orders", lineage=True))))
+
+
 def approx_distinct_customers_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.operators.estimates import approx_distinct_customers_store_month as approx
     return approx(warehouse(spark, data_dir).latest_orders())
@@ -441,7 +465,8 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFram
 def sampled_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.operators.estimates import sampled_revenue_by_region as sampled
     wh = warehouse(spark, data_dir, "sampled-revenue")
-    return sampled(wh.fct_sales(), wh.dim_store())
+    sales = wh.sales_measures()
+    return sampled(sales, wh.dim_store())
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

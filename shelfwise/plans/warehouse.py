@@ -99,6 +99,14 @@ class Warehouse:
         return self._get("fct_sales", lambda: facts.fct_sales(
             self.enriched(), self.current_customers(), self.dim_product(), self.dim_store()))
 
+    def sales_measures(self) -> DataFrame:
+        """The sales fact without customer keys, for reports that need no customer history.
+
+        The products and stores are written first: the planner then sees their real size and
+        broadcasts them where they are small, so the fact is not shuffled on their hot keys."""
+        self.materialize(["dim_product", "dim_store"], include_raw=False)
+        return facts.fct_sales(self.enriched(), None, self.dim_product(), self.dim_store())
+
     def fct_inventory_daily(self) -> DataFrame:
         return self._get("fct_inventory_daily", lambda: facts.fct_inventory_daily(
             self.daily_inventory(), self.dim_product(), self.dim_store()))
