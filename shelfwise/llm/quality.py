@@ -97,16 +97,14 @@ def train(docs: DataFrame, sample: int = 6000) -> QualityModel:
 
     total = int(counts.sum())
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < max(1, min(1 << 20, (sample << 20) // total))
-    rows = ballot.where(drawn).select("text", "votes").mapInArrow(describe, "x binary, votes string").limit(2 * sample).toArrow()
-    if not len(rows):
+    rows = ballot.where(drawn).select("text", "votes").mapInArrow(describe, "x binary, votes string").limit(2 * sample).collect()
+    if not rows:
         return QualityModel(np.zeros(FEATURES + 1, np.float32), 1.0)
-    x = np.stack([np.frombuffer(v.as_buffer(), np.float32) for v in rows["x"]])
-    y = np.array([good[v] for v in rows["votes"].to_pylist()], np.float32)
-    del rows
+    x, y = np.stack([np.frombuffer(r.x, np.float32) for r in rows]), np.array([good[r.votes] for r in rows], np.float32)
     centre = x.mean(axis=0)
-    x -= centre
+    x = x - centre
     w, speed, b = np.zeros(FEATURES + 1, np.float32), np.zeros(FEATURES + 1, np.float32), 0.0
-    rate = 2 / max(float(np.einsum("ij,ij->i", x, x).max()), 1e-3)
+    rate = 2 / max(float((x * x).sum(axis=1).max()), 1e-3)
     for _ in range(400):
         gap = y - 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30)))
         speed = 0.95 * speed + rate * (x.T @ gap / len(y) - 1e-5 * w)
