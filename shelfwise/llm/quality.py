@@ -80,38 +80,62 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(features(text) @ self.weights + self.offset, -30, 30))))
 
 
+def fit_scorer(x: np.ndarray, y: np.ndarray) -> QualityModel:
+    """Logistic regression by gradient descent with momentum. Overwrites ``x``."""
+    centre = x.mean(axis=0)
+    x -= centre
+    w, speed, b = np.zeros(FEATURES + 1, np.float32), np.zeros(FEATURES + 1, np.float32), 0.0
+    rate = 2 / max(float(np.einsum("ij,ij->i", x, x).max()), 1e-3)
+    for _ in range(400):
+        gap = y - 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30)))
+        speed = 0.95 * speed + rate * (x.T @ gap / len(y) - 1e-5 * w)
+        w += speed
+        b += float(gap.mean())
+    b -= float(centre @ w)
+    return QualityModel(w, float(b))
+
+
 def train(docs: DataFrame, sample: int = 6000) -> QualityModel:
     """Learn from the texts alone. Vote patterns are counted over all documents; the scorer is fitted on
-    about ``sample`` documents, drawn by a hash of the id, with the labels that the patterns give."""
+    about ``sample`` documents, drawn by a hash of the id, with the labels that the patterns give.
+
+    One task fits the scorer, on at most twice ``sample`` rows of 16 kB; the driver receives only the weights.
+    """
     ballot = docs.select("doc_id", "text", F.concat_ws(",", *(v.cast("string") for v in votes(F.col("text")))).alias("votes"))
     seen = ballot.groupBy("votes").count().collect()
+    untrained = QualityModel(np.zeros(FEATURES + 1, np.float32), 1.0)
     if not seen:
-        return QualityModel(np.zeros(FEATURES + 1, np.float32), 1.0)
+        return untrained
     patterns, counts = np.array([[int(x) for x in r.votes.split(",")] for r in seen]), np.array([r["count"] for r in seen])
     good = dict(zip((r.votes for r in seen), fit_labellers(patterns, counts).tolist()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([features(t).tobytes() for t in b[0].to_pylist()], pa.binary()), b[1]],
-                                             ["x", "votes"])
+            for at in range(0, b.num_rows, 500):
+                draw, texts, ballots = (c.slice(at, 500) for c in b.columns)
+                yield pa.RecordBatch.from_arrays(
+                    [draw, pa.array([features(t).tobytes() for t in texts.to_pylist()], pa.binary()),
+                     pa.array([good[v] for v in ballots.to_pylist()], pa.float32())], ["draw", "x", "y"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draws, x, y = [], [], []
+        for b in batches:
+            draws.append(b[0].to_numpy())
+            x += [np.frombuffer(row.as_buffer(), np.float32).copy() for row in b[1]]
+            y.append(b[2].to_numpy())
+        if x:
+            order = np.argsort(np.concatenate(draws), kind="stable")  # rows arrive in any order
+            model = fit_scorer(np.stack([x[k] for k in order]), np.concatenate(y)[order])
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.offset])],
+                                             ["weights", "offset"])
 
     total = int(counts.sum())
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < max(1, min(1 << 20, (sample << 20) // total))
-    rows = ballot.where(drawn).select("text", "votes").mapInArrow(describe, "x binary, votes string").limit(2 * sample).collect()
-    if not rows:
-        return QualityModel(np.zeros(FEATURES + 1, np.float32), 1.0)
-    x, y = np.stack([np.frombuffer(r.x, np.float32) for r in rows]), np.array([good[r.votes] for r in rows], np.float32)
-    centre = x.mean(axis=0)
-    x = x - centre
-    w, speed, b = np.zeros(FEATURES + 1, np.float32), np.zeros(FEATURES + 1, np.float32), 0.0
-    rate = 2 / max(float((x * x).sum(axis=1).max()), 1e-3)
-    for _ in range(400):
-        gap = y - 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30)))
-        speed = 0.95 * speed + rate * (x.T @ gap / len(y) - 1e-5 * w)
-        w += speed
-        b += float(gap.mean())
-    b -= float(centre @ w)
-    return QualityModel(w, float(b))
+    draw = F.xxhash64("doc_id")
+    drawn = F.pmod(draw, F.lit(1 << 20)) < max(1, min(1 << 20, (sample << 20) // total))
+    fitted = (ballot.where(drawn).select(draw.alias("draw"), "text", "votes")
+              .mapInArrow(describe, "draw long, x binary, y float").limit(2 * sample)
+              .mapInArrow(fit, "weights binary, offset double").collect())
+    return QualityModel(np.frombuffer(fitted[0].weights, np.float32), fitted[0].offset) if fitted else untrained
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
