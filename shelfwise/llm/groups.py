@@ -6,12 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import cut_lineage
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python 4 MB at a time (or one longer row). Its default of 64 MB fills buffers
+    in both processes of every running task."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], rows: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Whole groups of a partition sorted by its first column, at least ``rows`` rows at a time.
 

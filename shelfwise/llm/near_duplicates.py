@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.groups import connected_components, sorted_groups
+from shelfwise.llm.groups import connected_components, limit_batches, sorted_groups
 from shelfwise.session import cut_lineage
 
 TOKENS = 64
@@ -179,6 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     single pair right at the threshold. Null texts and texts without words are linked with nothing.
     Rows with one doc_id count as one document. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     threshold = percent / 100
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
     trees = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTH))

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.bpe import SLICE_ROWS, load
+from shelfwise.llm.groups import limit_batches
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -111,6 +112,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, length: in
     if length & (length - 1):
         raise ValueError("length must be a power of two")
     spark: SparkSession = docs.sparkSession
+    limit_batches(spark)
     with open(vocabulary, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.groups import limit_batches
+
 FEATURES = 1 << 12
 
 
@@ -101,6 +103,7 @@ def train(docs: DataFrame, sample: int = 6000) -> QualityModel:
 
     One task fits the scorer, on at most twice ``sample`` rows of 16 kB; the driver receives only the weights.
     """
+    limit_batches(docs.sparkSession)
     ballot = docs.select("doc_id", "text", F.concat_ws(",", *(v.cast("string") for v in votes(F.col("text")))).alias("votes"))
     seen = ballot.groupBy("votes").count().collect()
     untrained = QualityModel(np.zeros(FEATURES + 1, np.float32), 1.0)

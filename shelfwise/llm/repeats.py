@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from shelfwise.llm.groups import sorted_groups
+from shelfwise.llm.groups import limit_batches, sorted_groups
 from shelfwise.session import new_workspace
 
 ANCHOR = 32
@@ -258,6 +258,7 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed runs). Other columns are
     ignored. Rows with one doc_id share their removed spans.
     """
+    limit_batches(docs.sparkSession)
     folder = new_workspace(docs.sparkSession, "stretches")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
