@@ -487,7 +487,8 @@ SALES_FEEDS = ("customers", "products", "stores", "orders", "order_items")
 
 
 def _run_days(wh: Warehouse, feeds=SALES_FEEDS + ("inventory_snapshots",)) -> DataFrame:
-    parts = [wh.raw.loaded_files(f).select(F.col("delivery_date").alias("day")) for f in feeds]
+    """Every day with a delivery, also if none of its files could be loaded."""
+    parts = [wh.raw.outcomes(f).select(F.col("delivery_date").alias("day")) for f in feeds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -511,38 +512,56 @@ def incremental_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.watermark_report(runs)
 
 
+def _sales_target(spark: SparkSession, data_dir: str, label: str, changed_on=None):
+    """The warehouse and a new sales target with all delivery days merged in.
+
+    From the day ``changed_on`` the model has a currency and no payment method."""
+    from shelfwise.operators.facts import FCT_SALES_COLUMNS
+    from shelfwise.plans.fact_targets import SalesTarget
+    wh = warehouse(spark, data_dir, label).materialize([], include_raw=True)
+    target = SalesTarget(spark, new_workspace(spark, f"{label}-target"))
+    snapshot, days = wh.customer_snapshot(), _run_days(wh)
+    staged = [wh.stg(f, lineage=True) for f in ("order_items", "orders", "products", "stores")]
+    if changed_on:
+        by_then = [s.filter(F.col("_delivery_date") < F.lit(changed_on)) for s in staged]
+        target.advance(*by_then, snapshot, days.filter(F.col("day") < F.lit(changed_on)))
+        changed = [c for c in FCT_SALES_COLUMNS if c != "payment_method"] + ["currency"]
+        target.advance(*staged, snapshot, days, changed)
+    else:
+        target.advance(*staged, snapshot, days)
+    return wh, target
+
+
 def fct_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfwise.operators import incremental as inc
-    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "sales-incremental")
-    return inc.replay_sales(segments, runs, wh.stg("products", lineage=True),
-                            wh.stg("stores", lineage=True), snapshot)
+    """The stored sales fact after the merges of all delivery days."""
+    from shelfwise.operators.facts import FCT_SALES_COLUMNS
+    return _sales_target(spark, data_dir, "sales-incremental")[1].read().select(*FCT_SALES_COLUMNS)
 
 
 def fct_merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales fact after its model gained a currency and lost the payment method in March 2026."""
     import datetime as dt
-    from shelfwise.operators import incremental as inc
-    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "merge-new-columns")
-    return inc.replay_sales(segments, runs, wh.stg("products", lineage=True),
-                            wh.stg("stores", lineage=True), snapshot,
-                            schema_change_day=dt.date(2026, 3, 1))
+    from shelfwise.operators.facts import FCT_SALES_COLUMNS
+    target = _sales_target(spark, data_dir, "merge-new-columns", changed_on=dt.date(2026, 3, 1))[1]
+    return target.read().select(*FCT_SALES_COLUMNS, "currency")
 
 
 def incremental_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines on which the stored, merged sales fact departs from a full build."""
     from shelfwise.operators import incremental as inc
-    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "drift")
-    incr = inc.replay_sales(segments, runs, wh.stg("products", lineage=True),
-                            wh.stg("stores", lineage=True), snapshot)
-    return inc.drift_report(wh.fct_sales(), incr)
+    wh, target = _sales_target(spark, data_dir, "drift")
+    return inc.drift_report(wh.fct_sales(), target.read())
 
 
 def fct_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfwise.operators import incremental as inc
-    from shelfwise.session import cut_lineage
-    wh = warehouse(spark, data_dir, "inventory-incremental")
-    segments = cut_lineage(inc.inventory_segments(wh.inventory_enriched(lineage=True)))
-    runs = inc.inventory_run_table(segments, _run_days(wh))
-    return inc.replay_inventory(segments, runs, wh.stg("products", lineage=True),
-                                wh.stg("stores", lineage=True))
+    """The stored inventory fact after the merges of all delivery days."""
+    from shelfwise.operators.facts import FCT_INVENTORY_COLUMNS
+    from shelfwise.plans.fact_targets import InventoryTarget
+    wh = warehouse(spark, data_dir, "inventory-incremental").materialize([], include_raw=True)
+    target = InventoryTarget(spark, new_workspace(spark, "inventory-target"))
+    target.advance(wh.inventory_enriched(lineage=True), wh.stg("products", lineage=True),
+                   wh.stg("stores", lineage=True), _run_days(wh))
+    return target.read().select(*FCT_INVENTORY_COLUMNS)
 
 
 # streams ----------------------------------------------------------------------------------

@@ -74,13 +74,14 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet.
 
     Any other failure to read it is raised: a storage error must not pass for an empty table.
+    With ``merge_schema`` the table has the columns of all its files.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", merge_schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
