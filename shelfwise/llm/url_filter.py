@@ -1,8 +1,8 @@
 """Allow or block urls: explicit host and path rules first, a naive Bayes classifier for the rest.
 
 Names in a host run together (``cheappills``), so they are first split into words by a unigram
-Viterbi search. Word frequencies come from the urls themselves and a list of plain words. The
-classifier is multinomial naive Bayes over host words and path tokens; its training labels are weak,
+Viterbi search. Its word frequencies start from a list of words; the hosts are split by them, the words
+counted, and the hosts split again. The classifier is multinomial naive Bayes over host words and path tokens; its training labels are weak,
 as a url counts as unwanted when a segmented word is in the list of unwanted words.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -19,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import cut_lineage
+
 BUCKETS = 1 << 18
 LONGEST_WORD = 24
+KNOWN_WORDS = 200_000
+ROUNDS = 5
 
 #: Words that mark advertising, gambling, adult, pharmacy and spam hosts.
 UNWANTED = ("ads", "adult", "advert", "banner", "bet", "bets", "betting", "bingo", "casino", "click", "clickbait",
@@ -65,34 +70,38 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 class Segmenter:
-    """Splits names into words by the most probable sequence under unigram frequencies."""
+    """Splits names into words by the most probable sequence under unigram frequencies.
 
-    def __init__(self, counts: np.ndarray, listed: frozenset[str]):
-        self.counts, self.listed = counts, listed
-        self.total = math.log(counts.sum() + 100 * len(listed) + 1)
-        self.split = lru_cache(maxsize=50_000)(self._split)
+    Half of the probability is shared by the listed words and half goes by the counts, so a split does not
+    depend on how many urls were counted. A name that known words do not make up is one word.
+    """
 
-    def cost(self, word: str) -> float:
-        """The negative log probability; unknown words pay for each letter."""
-        n = 100 * (word in self.listed) + (self.counts[bucket(word)] if len(word) > 2 else 0)
-        return self.total - math.log(n) if n else self.total + 2.3 * len(word)
+    def __init__(self, counts: dict[str, int], listed: frozenset[str]):
+        total, share = max(1, sum(counts.values())), 1 / max(1, len(listed))
+        self.costs = {w: -math.log((counts.get(w, 0) / total + share * (w in listed)) / 2)
+                      for w in listed.union(w for w in counts if len(w) > 2)}
+        self.split = lru_cache(maxsize=50_000)(self._split)
 
     def _split(self, name: str) -> tuple[str, ...]:
         best, cut = [0.0], [0]
         for j in range(1, len(name) + 1):
-            cost, i = min((best[i] + self.cost(name[i:j]), i) for i in range(max(0, j - LONGEST_WORD), j))
+            cost, i = min((best[i] + self.costs.get(name[i:j], math.inf), i) for i in range(max(0, j - LONGEST_WORD), j))
             best.append(cost)
             cut.append(i)
+        if best[-1] >= self.costs.get(name, 9.2 + 2.3 * len(name)):
+            return (name,)
         words, j = [], len(name)
         while j:
             words.append(name[cut[j]:j])
             j = cut[j]
         return tuple(reversed(words))
 
+    def words(self, host: str) -> list[str]:
+        return [w for name in WORDS.findall(host.lower()) for w in self.split(name)]
+
     def tokens(self, host: str, path: str) -> list[str]:
         """The words of the host and, marked as such, the tokens of the path."""
-        words = [w for name in WORDS.findall(host.lower()) for w in self.split(name)]
-        return words + ["/" + w for w in WORDS.findall(path.lower())]
+        return self.words(host) + ["/" + w for w in WORDS.findall(path.lower())]
 
 
 def total_by_bucket(rows: DataFrame, n: int) -> np.ndarray:
@@ -103,6 +112,30 @@ def total_by_bucket(rows: DataFrame, n: int) -> np.ndarray:
     return out
 
 
+def count_words(hosts: DataFrame, listed: frozenset[str]) -> dict[str, int]:
+    """How often each word occurs in ``hosts`` (host, n) once their names are split; the most frequent
+    ``KNOWN_WORDS`` of them. A name made up of listed words never counts as a word itself."""
+    sc, counts = hosts.sparkSession.sparkContext, {}
+    for _ in range(ROUNDS):
+        known = sc.broadcast(counts)
+
+        def split(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            cut = Segmenter(known.value, listed)
+            for b in batches:
+                held = Counter()
+                for host, n in zip(b[0].to_pylist(), b[1].to_pylist()):
+                    for w in cut.words(host):
+                        held[w] += n
+                yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())],
+                                                 ["word", "n"])
+
+        found = hosts.mapInArrow(split, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        before, counts = counts, {r.word: r.n for r in found.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()}
+        if counts == before:
+            break
+    return counts
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: Sequence[str] = UNWANTED,
                plain: Sequence[str] = PLAIN) -> DataFrame:
     """Judge the ``url`` of every row of ``pages``; ``rules`` maps ``host/path`` to ``allow`` or ``block``.
@@ -114,9 +147,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: Sequence[str]
     split = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     listed, marked = frozenset([*unwanted, *plain]), frozenset(unwanted)
 
-    names = split.select(F.explode(F.split("host", "[^a-z]+")).alias("word")).where(F.length("word") > 2)
-    counts = total_by_bucket(names.groupBy((F.crc32("word") % BUCKETS).alias("bucket")).count(), 1)[0]
-    segmenter = sc.broadcast(counts[:BUCKETS])
+    hosts = cut_lineage(split.groupBy("host").agg(F.count("*").alias("n")))
+    segmenter = sc.broadcast(count_words(hosts, listed))
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, held = Segmenter(segmenter.value, listed), np.zeros((2, BUCKETS + 1), np.int64)
@@ -134,7 +166,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: Sequence[str]
     seen = total_by_bucket(split.select("host", "path").mapInArrow(
         count_tokens, "bucket long, wanted long, unwanted long"), 2)
     met = np.flatnonzero(seen[:, :BUCKETS].sum(axis=0))
-    tokens, odds = seen[:, met] + 0.5, np.zeros(BUCKETS)
+    # Smoothed by each token's share of all: an equal amount for each would outweigh a few unwanted urls among many.
+    both = seen[:, met].sum(axis=0)
+    tokens, odds = seen[:, met] + both / both.sum(), np.zeros(BUCKETS)
     odds[met] = np.log(tokens[1] / tokens[1].sum()) - np.log(tokens[0] / tokens[0].sum())
     prior = math.log((seen[1][BUCKETS] + 1) / (seen[0][BUCKETS] + 1))
     learnt = sc.broadcast(odds)

@@ -64,6 +64,18 @@ def test_url_rules_and_unwanted_names(spark):
     assert rows[len(urls) - 1][:2] == ("x.net", "")
 
 
+def test_names_are_split_whatever_the_number_of_urls(spark):
+    # Made-up hosts.
+    names = ["cheappills", "casinowin", "freebets", "bestcasino", "onlinepoker"]
+    plain = ["roads", "alphabet", "essex", "soundtrack"]
+    urls = [f"http://{n}.com/en/{k}" for n in names + plain for k in range(3)]
+    urls += [f"http://garden{k % 7}.example.com/page/{k}" for k in range(12000)]
+    urls += [f"http://{''.join(chr(97 + k // 26 ** i % 26) for i in range(3))}qz.org/en/{k}" for k in range(6000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = {r.host: r.verdict for r in judge_urls(pages, {}).where("page_id < 27").collect()}
+    assert judged == {**{f"{n}.com": "block" for n in names}, **{f"{n}.com": "allow" for n in plain}}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([(1, "a")], "doc_id long, text string").where(F.lit(False))
     assert quality.score_quality(none, quality.train(none)).count() == 0
