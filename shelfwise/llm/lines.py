@@ -1,14 +1,17 @@
 """Removal of repeated runs of lines across a corpus.
 
-A suffix array over the documents' sequences of lines is built by prefix doubling: classes of equal
-single lines get ranks in sorted order, pairs of ranks rank runs of two lines, and so on up to the
-shortest run that counts. Runs that are alone drop out in each round. Equal runs form an interval of
+A suffix array over the documents' sequences of lines is built round by round: classes of equal single
+lines get ranks in sorted order, pairs of neighbours' ranks rank runs of two lines, and so on up to the
+shortest run that counts whatever its words. Shorter runs count if they have many words, so every length
+has its round. Runs that are alone drop out in each round. Equal runs form an interval of
 the array; the first copy in it stays and the later ones are deleted. Longer repeated runs are unions
 of these, so their later copies go whole.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ def sequences(docs: DataFrame) -> DataFrame:
     filled = F.filter(numbered, lambda x: F.trim(x["words"]) != "")
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(filled).alias("at", "x"))
             .select(*PLACE, F.col("x.line").alias("first_line"), F.col("x.line").alias("last_line"),
+                    F.size(F.split(F.trim("x.words"), r"\s+")).alias("n_words"),
                     F.xxhash64("x.words").alias("a"), F.xxhash64(F.lit(1), "x.words").alias("b")))
 
 
@@ -41,18 +45,20 @@ def ranked(runs: DataFrame) -> DataFrame:
     return runs.join(cut_lineage(classes), ["a", "b"]).drop("a", "b")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Every run of ``min_lines`` lines that has copies: its place, its lines, its rank and its leader."""
-    runs, length = cut_lineage(ranked(sequences(docs))), 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        later = Window.partitionBy("doc_id", "text_key").orderBy("at").rangeBetween(step, step)
-        joined = runs.select(*PLACE, "first_line", F.first(F.struct("rank", "last_line")).over(later).alias("next"),
-                             F.col("rank").alias("a"))
+def repeated_runs(docs: DataFrame, min_lines: int, many_words: int) -> DataFrame:
+    """Every run that has copies and ``min_lines`` lines, or fewer with more than ``many_words`` words: its
+    place, its lines and its leader."""
+    runs = cut_lineage(ranked(sequences(docs).withColumn("last_words", F.col("n_words"))))
+    columns, later = [*PLACE, "first_line", "last_line", "leader"], Window.partitionBy("doc_id", "text_key").orderBy("at")
+    wordy = []
+    for _ in range(min_lines - 1):
+        wordy.append(runs.where(F.col("n_words") > many_words).select(*columns))
+        following = F.first(F.struct("rank", "last_line", "last_words")).over(later.rangeBetween(1, 1))
+        joined = runs.select(*PLACE, "first_line", "n_words", following.alias("next"), F.col("rank").alias("a"))
         runs = cut_lineage(ranked(joined.where("next is not null").select(
-            *PLACE, "first_line", F.col("next.last_line").alias("last_line"), "a", F.col("next.rank").alias("b"))))
-        length += step
-    return runs
+            *PLACE, "first_line", F.col("next.last_line").alias("last_line"), "a", F.col("next.rank").alias("b"),
+            (F.col("n_words") + F.col("next.last_words")).alias("n_words"), F.col("next.last_words").alias("last_words"))))
+    return reduce(DataFrame.union, wordy, runs.select(*columns))
 
 
 @F.arrow_udf(CUT)
@@ -74,8 +80,9 @@ def without_lines(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete later copies of runs of at least ``min_lines`` lines, anywhere in the corpus.
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, many_words: int = 50) -> DataFrame:
+    """Delete later copies of runs of at least ``min_lines`` lines, or of more than ``many_words`` words on
+    fewer lines, anywhere in the corpus.
 
     All rows and columns of ``docs`` (doc_id, text) come back with the shortened ``text``, and n_lines and
     n_removed (replacing columns of those names). The copy with the smallest doc_id, and there the first, is
@@ -83,7 +90,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     deleted lines. Rows with the same doc_id and text are one document and keep the same lines. A null
     text stays null.
     """
-    later = (repeated_runs(docs, min_lines).where(F.struct(*PLACE) != F.col("leader"))
+    later = (repeated_runs(docs, min_lines, many_words).where(F.struct(*PLACE) != F.col("leader"))
              .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first_line", "last_line")).alias("runs")))
     extra = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
     rows = docs.select("doc_id", "text", F.struct(*extra).alias("extra") if extra else F.lit(None).alias("extra"),

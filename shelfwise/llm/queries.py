@@ -52,7 +52,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without later copies of runs of three or more lines."""
+    """Every document without later copies of runs of three or more lines, or of over 50 words on fewer lines."""
     return drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
 
 

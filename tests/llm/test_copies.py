@@ -63,6 +63,19 @@ def test_later_copies_of_line_runs_go(spark):
     assert rows == {1: "a\nb\nc\nd", 2: "x\ny", 3: "b\nc", 4: None, 5: "", 6: "q", 7: "z"}
 
 
+def test_later_copies_of_long_passages_on_few_lines_go(spark):
+    one, half, other = (" ".join(f"{w}{k}" for k in range(n)) for w, n in (("a", 51), ("b", 30), ("c", 30)))
+    short = " ".join(f"d{k}" for k in range(50))
+    texts = {1: f"{one}\nx", 2: f"y\n{one}", 3: f"{half}\n{other}\nz", 4: f"v\n{half}\n\n{other}", 5: f"{half}\nw",
+             6: f"{short}\n1", 7: f"{short}\n2"}
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, texts), 3).collect()}
+    assert rows == {**texts, 2: "y", 4: "v"}
+    # Runs of three lines are of no length that doubling passes.
+    three = "\n".join(" ".join(f"{w}{k}" for k in range(20)) for w in "efg")
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, {1: three, 2: f"h\n{three}"}), 5).collect()}
+    assert rows == {1: three, 2: "h"}
+
+
 def test_fingerprints_within_a_radius_equal_all_pairs(spark):
     random.seed(4)
     marks = [random.getrandbits(BITS) for _ in range(40)]
