@@ -6,7 +6,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import quality
@@ -37,9 +37,12 @@ def drop_line_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of each document: the one with the longest
+    text. The next stage would take a second row for a repeat and remove both."""
     copies = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
+    return (docs.join(copies, "doc_id", "left_anti").withColumn("row_of_document", F.row_number().over(rows))
+            .where("row_of_document = 1").select(*docs.columns))
 
 
 def drop_string_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@ import re
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_line_copies, drop_string_copies, keep_one_of_each_group
 from shelfwise.llm.groups import connected_components
 from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.repeats import drop_repeats
 from shelfwise.llm.simhash import BITS, find_within, simhash
+from shelfwise.session import cut_lineage
 
 
 def corpus(seed):
@@ -76,6 +78,15 @@ def test_later_copies_of_long_passages_on_few_lines_go(spark):
     assert rows == {1: three, 2: "h"}
 
 
+def test_a_document_stored_twice_stays_once(spark):
+    texts = {k: " ".join(f"{w}{i}" for i in range(80)) for k, w in enumerate("abc")}
+    docs = frame(spark, texts).select("doc_id", "text")
+    docs = docs.union(docs.where("doc_id = 1"))
+    for stage in (drop_line_copies, keep_one_of_each_group, drop_string_copies):
+        docs = cut_lineage(stage(spark, docs, ""))
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted(texts.items())
+
+
 def test_fingerprints_within_a_radius_equal_all_pairs(spark):
     random.seed(4)
     marks = [random.getrandbits(BITS) for _ in range(40)]
