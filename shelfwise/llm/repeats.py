@@ -4,7 +4,8 @@ Strings of the minimum length are dealt out by an anchor: the piece inside them
 Equal strings have equal anchors, so they meet in one group. The strings around one anchor overlap and
 form one stretch of text; stretches that are equal as a whole are only counted. The others are cut into
 blocks of neighbouring strings. What all strings of a block have in common becomes a single symbol, and
-blocks without a partner for that symbol are unique. Over the rest a Burrows-Wheeler transform is built,
+blocks without a partner for that symbol are unique. Around an anchor with very many different stretches
+the strings are counted one by one instead, so that no task holds them all. Over the rest a Burrows-Wheeler transform is built,
 and breadth-first backward extension from its shortest common prefixes finds longer ones step by step. It
 stops at the minimum length: what has no value by then shares a string of that length.
 """
@@ -26,6 +27,7 @@ from shelfwise.session import new_workspace
 ANCHOR = 32
 SLICE_BYTES = 1 << 20
 BLOCK = 32
+CROWD = 20_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 VALUES = np.random.default_rng(5).integers(0, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -234,6 +236,28 @@ def compare_stretches(docs: DataFrame, differing: DataFrame, length: int) -> Dat
     return blocks.repartition("core").sortWithinPartitions("core").mapInArrow(compare, FOUND)
 
 
+def count_strings(docs: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """The same as ``compare_stretches``, from counts of the single strings' hashes: one row per repeated string.
+    Equal strings are counted before they meet, so a string that very many stretches hold is one row."""
+    wanted = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "stretch", "start", "n")).alias("cuts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = [(c["anchor"], c["stretch"], StringHashes(part, VALUES[0]).of(np.arange(c["n"]), length).view(np.int64))
+                    for t, cuts in zip(b[0].to_pylist(), b[1].to_pylist()) for data in (np.frombuffer(t.encode(), np.uint8),)
+                    for c in cuts for part in (data[c["start"]:c["start"] + c["n"] + length - 1],)]
+            a, s, h = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(s, pa.int64()), pa.array(h, pa.list_(pa.int64()))],
+                                             ["anchor", "stretch", "strings"])
+
+    strings = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "cuts")
+               .mapInArrow(run, "anchor long, stretch long, strings array<long>")
+               .select("anchor", "stretch", F.posexplode("strings").alias("first", "string")))
+    repeated = strings.groupBy("anchor", "string").agg(F.count("*").alias("copies")).where("copies > 1")
+    span = F.struct("first", (F.col("first") + 1).alias("last"))
+    return strings.join(repeated, ["anchor", "string"]).select("anchor", "stretch", F.array(span).alias("spans"))
+
+
 @F.arrow_udf(CUT)
 def without_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
     out = []
@@ -250,13 +274,14 @@ def without_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
                                     ("n_spans", pa.int64())]))
 
 
-def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Texts count as UTF-8 bytes, nulls as empty. All copies are removed, overlapping ones and those in the same
     document included, judged on the texts as given. Returns per row of ``docs`` (doc_id, text): doc_id, ``kept``
     (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed runs). Other columns are
-    ignored. Rows with one doc_id share their removed spans.
+    ignored. Rows with one doc_id share their removed spans. At most ``crowd`` stretches around one anchor are
+    compared in one task.
     """
     limit_batches(docs.sparkSession)
     folder = new_workspace(docs.sparkSession, "stretches")
@@ -270,9 +295,14 @@ def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     shared = stored(every.join(twice, "anchor"), "shared")
     classes = stored(shared.groupBy("anchor", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n", "at")).alias("first")), "classes")
-    kinds = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    differing = classes.join(kinds, "anchor").select("anchor", "stretch", "first.*")
-    found = compare_stretches(docs, differing, length)
+    kinds = stored(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
+
+    def around(anchors: DataFrame) -> DataFrame:
+        return classes.join(anchors, "anchor").select("anchor", "stretch", "first.*")
+
+    found, crowded = compare_stretches(docs, around(kinds.where(F.col("kinds") <= crowd)), length), kinds.where(F.col("kinds") > crowd)
+    if not crowded.isEmpty():
+        found = found.union(count_strings(docs, around(crowded), length))
 
     whole = classes.where("copies > 1").select("anchor", "stretch", F.lit(None).cast("array<struct<first:int,last:int>>").alias("spans"))
     single = found.join(classes.where("copies = 1").select("anchor", "stretch"), ["anchor", "stretch"])

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_line_copies, drop_string_copies, keep_one_of_each_group
@@ -47,12 +48,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {i: (len(sets[i]), parent[i], parent[i] == i) for i in texts}
 
 
-def test_repeated_strings_equal_a_count_of_all_strings(spark):
+@pytest.mark.parametrize("crowd", [20_000, 4, 1])
+def test_repeated_strings_equal_a_count_of_all_strings(spark, crowd):
     texts, length, seen = {i: (t or "").encode() for i, t in corpus(2).items()}, 200, {}
     for t in texts.values():
         for i in range(len(t) - length + 1):
             seen[t[i:i + length]] = seen.get(t[i:i + length], 0) + 1
-    for r in drop_repeats(frame(spark, corpus(2)), length).collect():
+    for r in drop_repeats(frame(spark, corpus(2)), length, crowd).collect():
         t = texts[r.doc_id]
         gone = {k for i in range(len(t) - length + 1) if seen[t[i:i + length]] > 1 for k in range(i, i + length)}
         assert r.kept == bytes(b for k, b in enumerate(t) if k not in gone)
