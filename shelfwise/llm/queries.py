@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.nearest import nearest
 from shelfwise.llm.packing import pack_documents
+from shelfwise.llm.periodic import periodic_runs
 from shelfwise.llm.repeats import drop_repeats
 from shelfwise.llm.toxicity import score_documents
 from shelfwise.llm.url_filter import judge_urls
+from shelfwise.llm.vector_codes import compress_vectors
+from shelfwise.session import cut_lineage
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
@@ -84,3 +88,28 @@ def pack_sequences(spark: SparkSession, folder: str, tokenizers: str | None = No
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    text = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(text, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with the error of its code and of all codes under its label."""
+    books, coded = compress_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = cut_lineage(coded.drop("embedding"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
