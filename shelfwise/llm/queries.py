@@ -16,6 +16,7 @@ from shelfwise.llm.nearest import nearest
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.periodic import periodic_runs
 from shelfwise.llm.repeats import drop_repeats
+from shelfwise.llm.spans import drop_copied_spans
 from shelfwise.llm.toxicity import score_documents
 from shelfwise.llm.url_filter import judge_urls
 from shelfwise.llm.vector_codes import compress_vectors
@@ -113,3 +114,9 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def remove_copied_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 or more words that an earlier document has."""
+    cut = drop_copied_spans(table(spark, folder, "documents"), 13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
