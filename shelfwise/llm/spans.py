@@ -99,17 +99,18 @@ def find_paths(docs: DataFrame, width: int) -> DataFrame:
                 windows = edges[np.repeat(at - ends[:-1], n) + np.arange(ends[-1])].view(np.int64)
                 text = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [rows[0].take(text), rows[1].take(text), pa.array(first), pa.array(n), pa.array(anchor), pa.array(whole.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(windows))],
-                    ["doc_id", "text_key", "start", "n", "anchor", "path", "edges"])
+                    [rows[0].take(text), pa.array(rows[1].take(text).to_numpy() + first), pa.array(n, pa.int32()), pa.array(anchor),
+                     pa.array(whole.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(windows))],
+                    ["doc_id", "place", "n", "anchor", "path", "edges"])
 
-    return (docs.join(wanted, "doc_id").select("doc_id", "text_key", "text", "anchors")
-            .mapInArrow(run, "doc_id long, text_key long, start long, n long, anchor long, path long, edges array<long>"))
+    return (docs.join(wanted, "doc_id").select("doc_id", "begin", "text", "anchors")
+            .mapInArrow(run, "doc_id long, place long, n int, anchor long, path long, edges array<long>"))
 
 
-def places(start: F.Column) -> F.Column:
-    """One number for all places of a path; a sum, so that rows which are stored twice do not cancel out."""
-    return F.sum(F.xxhash64("doc_id", "text_key", start).cast("decimal(20,0)"))
+def places(place: F.Column) -> F.Column:
+    """One number for all places of a path; a sum, so that rows which are stored twice do not cancel out. It is
+    null if there are too many to add up, and such paths stay single."""
+    return F.try_sum(F.shiftright(F.xxhash64("doc_id", place), 20))
 
 
 def compact(classes: DataFrame) -> DataFrame:
@@ -118,19 +119,19 @@ def compact(classes: DataFrame) -> DataFrame:
     A path continues another if the places where it begins are those where the other ends. Their first
     places are neighbours too, so all paths of a passage lie side by side in its source.
     """
-    source = Window.partitionBy("source.doc_id", "source.text_key").orderBy("source.start")
-    follows = F.lag(F.struct("copies", "ends")).over(source).eqNullSafe(F.struct("copies", F.col("begins").alias("ends")))
+    source = Window.partitionBy("source.doc_id").orderBy("source.place")
+    follows = (F.lag("ends").over(source) == F.col("begins")) & (F.lag("copies").over(source) == F.col("copies"))
     chains = classes.withColumn("chain", F.sum(F.when(follows, 0).otherwise(1)).over(source))
-    first = F.min(F.struct("source.start", "anchor", "path")).alias("first")
-    return (chains.groupBy("source.doc_id", "source.text_key", "chain").agg(first, F.sum("n").alias("n"))
-            .select("first.anchor", "first.path", F.array(F.struct(F.lit(0).cast("long").alias("at"), "n", "doc_id")).alias("parts")))
+    first = F.min(F.struct("source.place", "anchor", "path")).alias("first")
+    return (chains.groupBy("source.doc_id", "chain").agg(first, F.sum("n").alias("n"))
+            .select("first.anchor", "first.path", F.array(F.struct(F.lit(0).alias("at"), "n", "doc_id")).alias("parts")))
 
 
 def split_branches(classes: DataFrame) -> DataFrame:
     """Split paths into single edges and find the first document of each."""
     edges = classes.select("anchor", "path", F.col("source.doc_id").alias("doc_id"), F.posexplode("edges").alias("at", "edge"))
     firsts = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    part = F.struct(F.col("at").cast("long").alias("at"), F.lit(1).cast("long").alias("n"), F.col("first").alias("doc_id"))
+    part = F.struct("at", F.lit(1).cast("long").alias("n"), F.col("first").alias("doc_id"))
     return edges.drop("doc_id").join(firsts, ["anchor", "edge"]).groupBy("anchor", "path").agg(F.collect_list(part).alias("parts"))
 
 
@@ -163,25 +164,25 @@ def drop_copied_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     spark = docs.sparkSession
     limit_batches(spark)
     folder = new_workspace(spark, "spans")
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    # A place is a word's number in its text; the checksum above it tells texts with one doc_id apart.
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), 32).alias("begin"))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     found = stored(find_paths(docs.where("doc_id is not null"), width), "paths")
-    place = F.struct("doc_id", "text_key", "start")
     classes = stored(found.groupBy("anchor", "path").agg(
-        F.min(place).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        places(F.col("start")).alias("begins"), places(F.col("start") + F.col("n")).alias("ends"), F.first("edges").alias("edges")), "classes")
+        F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("copies"), F.first("n").alias("n"),
+        places(F.col("place")).alias("begins"), places(F.col("place") + F.col("n")).alias("ends"), F.first("edges").alias("edges")), "classes")
     branched = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     alone = classes.join(branched, "anchor", "left_anti").where("last > source.doc_id")
     known = compact(alone).union(split_branches(classes.join(branched, "anchor")))
     earlier = F.filter("parts", lambda p: p["doc_id"] < F.col("doc_id"))
-    ranges = F.transform(earlier, lambda p: F.struct((F.col("start") + p["at"]).alias("first"),
-                                                     (F.col("start") + p["at"] + p["n"] - 1).alias("last")))
-    windows = (found.select("anchor", "path", "doc_id", "text_key", "start").join(known, ["anchor", "path"])
-               .select("doc_id", "text_key", ranges.alias("windows")).where("size(windows) > 0")
-               .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows")))
-    return (docs.join(windows, ["doc_id", "text_key"], "left")
+    first = F.col("place") % (1 << 32)
+    ranges = F.transform(earlier, lambda p: F.struct((first + p["at"]).alias("first"), (first + p["at"] + p["n"] - 1).alias("last")))
+    windows = (found.select("anchor", "path", "doc_id", "place").join(known, ["anchor", "path"])
+               .select("doc_id", (F.col("place") - first).alias("begin"), ranges.alias("windows")).where("size(windows) > 0")
+               .groupBy("doc_id", "begin").agg(F.flatten(F.collect_list("windows")).alias("windows")))
+    return (docs.join(windows, ["doc_id", "begin"], "left")
             .select("doc_id", without_spans("text", "windows", F.lit(width)).alias("cut")).select("doc_id", "cut.*"))
