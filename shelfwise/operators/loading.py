@@ -138,6 +138,28 @@ def file_outcomes(checked: DataFrame, run: LoadRun) -> DataFrame:
     )
 
 
+def unfit_lines(checked: DataFrame) -> DataFrame:
+    """The valid lines with values that cannot be typed, with these as their ``validation_error``."""
+    reasons = F.transform("_type_errors", lambda e: F.concat(
+        e["column_name"], F.when(e["reason"] == "length", F.lit(" is too long; ")).otherwise(F.lit(" does not fit its type; "))))
+    return checked.filter(F.size("_type_errors") > 0).withColumn("validation_error", F.array_join(reasons, ""))
+
+
+def reload_outcomes(checked: DataFrame, failed: DataFrame) -> DataFrame:
+    """One row per file of ``failed`` (source_file, failed_batch) that only unfit values kept from loading:
+    the outcome of loading it without the lines that hold them."""
+    unfit = F.size("_type_errors") > 0
+    counts = (checked.groupBy("source_file")
+              .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(unfit).alias("_unfit"),
+                   F.count_if(F.col("validation_error").isNotNull() | unfit).alias("rows_rejected"))
+              .filter(F.col("_unfit") > 0))
+    batch = F.concat(F.lit("batch_"), F.substring(F.sha2(F.concat_ws("/", "failed_batch", F.lit("reload")), 256), 1, 12))
+    return counts.join(failed, "source_file").select(
+        "source_file", batch.alias("batch_id"), F.lit(STATUS_PARTIAL).alias("status"), "rows_read",
+        (F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded"), "rows_rejected",
+        F.concat(F.lit("reloaded without "), F.col("_unfit").cast("string"), F.lit(" line(s) with unfit values")).alias("error_message"))
+
+
 def missing_column_outcomes(lines: DataFrame, missing: list[str], run: LoadRun) -> DataFrame:
     """Every file of a delivery that lacks required columns fails whole, nothing quarantined."""
     message = F.concat(F.col("feed"), F.lit(" file "), F.col("source_file"),
@@ -187,11 +209,13 @@ def raw_rows(checked: DataFrame, outcomes: DataFrame, contract: FeedContract,
                     F.col("batch_id").alias("_batch_id"), *position))
 
 
-def quarantine_rows(checked: DataFrame, contract: FeedContract, run: LoadRun) -> DataFrame:
-    """One quarantine row per rejected line, its business columns kept as JSON."""
+def quarantine_rows(checked: DataFrame, contract: FeedContract, run: LoadRun, batch: Column | None = None) -> DataFrame:
+    """One quarantine row per rejected line, its business columns kept as JSON. ``batch`` is the id of
+    the rows' batch if it is not that of their delivery day."""
     present = [c for c in contract.column_names if c in checked.columns]
     record = F.to_json(F.struct(*[F.col(c) for c in present]), {"ignoreNullFields": "false"})
-    batch = run.batch_id(F.col("delivery_date"), F.col("source_file"))
+    if batch is None:
+        batch = run.batch_id(F.col("delivery_date"), F.col("source_file"))
     return (checked.filter(F.col("validation_error").isNotNull())
             .select(F.xxhash64(F.lit(run.run_id), "source_file", "line_number").alias("rejected_id"),
                     batch.alias("batch_id"),

@@ -93,20 +93,46 @@ class Ingestion:
         try:
             outcomes = loading.file_outcomes(checked, self.run).persist(StorageLevel.MEMORY_AND_DISK)
             raw = loading.raw_rows(checked, outcomes, contract, self.run, keep_position=True)
-            (clustered(raw, "_batch_id", "_source_file").drop("line_number")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_batch_id", "_source_file").parquet(self.raw_path(contract)))
+            self._write_raw(raw, contract)
             self._maybe_stop("raw", stop_after)
             rejected = loading.quarantine_rows(checked, contract, self.run)
-            (clustered(rejected, "batch_id", "source_file")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", "source_file").parquet(self.quarantine_path))
+            self._write_quarantine(rejected)
             self._maybe_stop("quarantine", stop_after)
             self._write_run_log(outcomes, contract)
             outcomes.unpersist()
         finally:
             checked.unpersist()
 
+    def reload_failed_files(self, lines: DataFrame, contract: FeedContract, stop_after: str | None = None) -> None:
+        """Load the rest of the files in ``lines`` that single unfit values kept out of the raw table.
+
+        Lines with such a value go to the quarantine, with column and reason; the other valid lines are appended to the
+        raw table, and each file gets a further row in the run log. Files that loaded before, or failed as a whole, are
+        left alone. A reload has a batch id of its own that follows from the failed batch's, so a second run, also after
+        a stop, replaces what the first one wrote and repeats no row.
+        """
+        log = self.read_run_log().filter(F.col("target_table") == contract.target_table)
+        settled = log.filter(F.col("status") != loading.STATUS_FAILED).select("source_file")
+        failed = (log.filter(F.col("status") == loading.STATUS_FAILED).join(settled, "source_file", "left_anti")
+                  .groupBy("source_file").agg(F.min("batch_id").alias("failed_batch")))
+        if validation.missing_required_columns(lines.columns, contract.required):
+            return
+        checked = loading.check_lines(lines.join(failed, "source_file", "left_semi"), contract).persist(StorageLevel.MEMORY_AND_DISK)
+        outcomes = loading.reload_outcomes(checked, failed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if outcomes.isEmpty():
+                return
+            fit = checked.filter(F.size("_type_errors") == 0)
+            self._write_raw(loading.raw_rows(fit, outcomes, contract, self.run, keep_position=True), contract)
+            self._maybe_stop("raw", stop_after)
+            unfit = loading.unfit_lines(checked).join(outcomes.select("source_file", "batch_id"), "source_file")
+            self._write_quarantine(loading.quarantine_rows(unfit, contract, self.run, F.col("batch_id")))
+            self._maybe_stop("quarantine", stop_after)
+            self._write_run_log(outcomes, contract)
+        finally:
+            outcomes.unpersist()
+            checked.unpersist()
+
     def ingest_files(self, rows: DataFrame, contract: FeedContract, expected: DataFrame | None = None,
                      on_lines: Callable[[DataFrame], None] | None = None) -> None:
         """Ingest CSV files, given as ``named_lines``, of which each may fail on its own.
@@ -140,6 +166,16 @@ class Ingestion:
             self.ingest_files(read_named_lines(self.spark, f"{folder.rstrip('/')}/{contract.feed}", contract), contract,
                               (expected or {}).get(contract.feed))
 
+    def _write_raw(self, rows: DataFrame, contract: FeedContract) -> None:
+        (clustered(rows, "_batch_id", "_source_file").drop("line_number")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch_id", "_source_file").parquet(self.raw_path(contract)))
+
+    def _write_quarantine(self, rows: DataFrame) -> None:
+        (clustered(rows, "batch_id", "source_file")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "source_file").parquet(self.quarantine_path))
+
     def _write_run_log(self, outcomes: DataFrame, contract: FeedContract) -> None:
         rows = loading.run_log_rows(outcomes, contract, self.run)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -152,8 +188,19 @@ class Ingestion:
 
     def ingest_all(self, data_dir: str, feeds: tuple[FeedContract, ...] = ALL_FEEDS,
                    stop_after: str | None = None) -> None:
+        """Ingest the delivered tables of all ``feeds``. A feed that fails stops no other; the failures are
+        raised together at the end."""
+        failures = []
         for contract in feeds:
-            self.ingest_feed(feed_lines(self.spark, data_dir, contract), contract, stop_after)
+            try:
+                self.ingest_feed(feed_lines(self.spark, data_dir, contract), contract, stop_after)
+            except StopRequested:
+                raise
+            except Exception as e:
+                e.add_note(f"while ingesting {contract.feed}")
+                failures.append(e)
+        if failures:
+            raise ExceptionGroup(f"{len(failures)} of {len(feeds)} feeds failed", failures)
 
     # reading -----------------------------------------------------------------------------
     def read_raw(self, contract: FeedContract) -> DataFrame:

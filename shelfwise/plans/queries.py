@@ -296,6 +296,21 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def reload_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all feeds, then recover the files that loaded nothing because of single unfit values."""
+    from shelfwise.contracts import ALL_FEEDS
+    from shelfwise.operators.loading import STATUS_FAILED
+    from shelfwise.sources.feeds import feed_lines
+    ing = _ingestion(spark, "reload")
+    ing.ingest_all(data_dir)
+    for contract in ALL_FEEDS:
+        ing.reload_failed_files(feed_lines(spark, data_dir, contract), contract)
+    log, status = ing.read_run_log(), F.col("status") == STATUS_FAILED
+    failed = log.filter(status).select("source_file")
+    return (log.filter(~status).join(failed, "source_file", "left_semi")
+            .select("source_file", "target_table", "rows_read", "rows_loaded", "rows_rejected"))
+
+
 def _checked_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.contracts import ALL_FEEDS
     raw = FeedRawLayer(spark, data_dir)
@@ -553,6 +568,21 @@ def incremental_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.drift_report(wh.fct_sales(), target.read())
 
 
+def sales_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales fact after its repair: with the late orders and status changes that its cutoff missed."""
+    from shelfwise.operators.facts import FCT_SALES_COLUMNS
+    wh, target = _sales_target(spark, data_dir, "backfill")
+    target.repair(wh.fct_sales())
+    return target.read().select(*FCT_SALES_COLUMNS)
+
+
+def sales_fact_month_rewrite_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which order months each daily merge of the sales fact rewrites, and how many rows it replaces there."""
+    from shelfwise.operators.rewrites import month_rewrites
+    wh, snapshot, segments, runs = _sales_replay_inputs(spark, data_dir, "month-rewrites")
+    return month_rewrites(segments, runs, wh.stg("products", lineage=True), wh.stg("stores", lineage=True), snapshot)
+
+
 def fct_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inventory fact after the merges of all delivery days."""
     from shelfwise.operators.facts import FCT_INVENTORY_COLUMNS
