@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.contracts import ORDER_ITEMS
 from shelfwise.functions.expressions import delivery_date
+from shelfwise.operators.latest import latest_per_key
+from shelfwise.operators.loading import typed_value
 
 
 def late_arriving_orders(raw_orders: DataFrame) -> DataFrame:
@@ -42,3 +45,27 @@ def orphan_order_lines(raw_items: DataFrame, raw_orders: DataFrame,
     no_product = (items.join(products, F.col("product_id") == F.col("_pid"), "left_anti")
                   .withColumn("issue", F.lit("product")))
     return no_order.unionByName(no_product)
+
+
+def reconciliation_bridge(checked_items: DataFrame, failed_files: DataFrame, stg_items_lineage: DataFrame,
+                          raw_orders: DataFrame) -> DataFrame:
+    """(delivery_date, outcome, lines, revenue): where every delivered order line ends on its way to the sales fact.
+
+    ``checked_items`` are all delivered lines with their validation, ``failed_files`` (source_file) those that loaded
+    nothing. A line is rejected, lies in a failed file, is superseded by another version of itself, has no order,
+    or is in the fact. Each line is looked up by its own id and its order's id, so the counts add up.
+    """
+    kept = latest_per_key(stg_items_lineage.filter(F.col("order_item_id").isNotNull()), ["order_item_id"]).select(
+        F.col("order_item_id").alias("_kept_id"), F.col("_source_file").alias("_kept_file"))
+    orders = raw_orders.filter(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_order")).distinct()
+    failed = failed_files.select(F.col("source_file").alias("_failed")).distinct()
+    amount = next(c for c in ORDER_ITEMS.columns if c.name == "line_total")
+    lines = (checked_items.select("source_file", "delivery_date", "validation_error", "order_item_id", "order_id", typed_value(amount)[0].alias("_amount"))
+             .join(failed, F.col("source_file") == F.col("_failed"), "left")
+             .join(kept, F.col("order_item_id") == F.col("_kept_id"), "left")
+             .join(orders, F.col("order_id") == F.col("_order"), "left"))
+    outcome = (F.when(F.col("validation_error").isNotNull(), "rejected").when(F.col("_failed").isNotNull(), "file_failed")
+               .when(~F.col("_kept_file").eqNullSafe(F.col("source_file")), "superseded")
+               .when(F.col("_order").isNull(), "no_order").otherwise("in_fact"))
+    return (lines.groupBy("delivery_date", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import q
@@ -112,6 +112,30 @@ def check_one_current_version(dim_cust: DataFrame) -> DataFrame:
             .filter(F.col("current_row_count") > 1))
 
 
+def check_history_intervals(dim_cust: DataFrame) -> DataFrame:
+    """Stretches of time in which several versions of a customer are valid (overlap), or none is (gap).
+
+    (customer_id, issue, from_time, to_time, versions), ``versions`` being the most that are valid at once. A sweep
+    over the times at which versions begin and end keeps count of the valid ones; stretches with the same finding that
+    touch are one. A version that ends before it begins is never valid. The times of one customer are few: a history
+    run adds at most two.
+    """
+    begins, ends = F.col("valid_from"), F.col("valid_to")
+    valid = dim_cust.filter(begins.isNotNull() & (ends.isNull() | (ends > begins)))
+    step = F.explode(F.array(F.struct(begins.alias("from_time"), F.lit(1).alias("step")), F.struct(ends.alias("from_time"), F.lit(-1).alias("step"))))
+    times = (valid.select("customer_id", step.alias("t")).filter(F.col("t.from_time").isNotNull())
+             .groupBy("customer_id", "t.from_time").agg(F.sum("t.step").alias("step")))
+    in_order = Window.partitionBy("customer_id").orderBy("from_time")
+    swept = (times.withColumn("versions", F.sum("step").over(in_order)).withColumn("to_time", F.lead("from_time").over(in_order))
+             .withColumn("issue", F.when(F.col("versions") > 1, "overlap")
+                         .when((F.col("versions") == 0) & F.col("to_time").isNotNull(), "gap").otherwise("none")))
+    turns = F.when(F.col("issue") != F.lag("issue", 1, "").over(in_order), 1).otherwise(0)
+    return (swept.withColumn("turns", turns).withColumn("stretch", F.sum("turns").over(in_order)).filter(F.col("issue") != "none")
+            .groupBy("customer_id", "issue", "stretch")
+            .agg(F.min("from_time").alias("from_time"), F.max_by("to_time", "from_time").alias("to_time"), F.max("versions").alias("versions"))
+            .select("customer_id", "issue", "from_time", "to_time", "versions"))
+
+
 # Accepted value lists declared for the staging models.
 LOYALTY_TIERS = ("BRONZE", "SILVER", "GOLD", "PLATINUM")
 STORE_TYPES = ("ONLINE", "PHYSICAL")

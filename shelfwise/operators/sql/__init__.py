@@ -23,4 +23,5 @@ EXPECTED_QUERIES = ("validate_feed_rows", "validation_summary", "repeated_file_d
                     "days_of_supply", "revenue_anomaly_days", "ingest_order_feed",
                     "ingest_order_item_feed", "ingest_product_feed", "ingest_store_feed",
                     "ingest_inventory_feed", "fct_inventory_daily", "stg_stores",
-                    "product_pair_affinity", "stg_customers", "check_accepted_values")
+                    "product_pair_affinity", "stg_customers", "check_accepted_values",
+                    "sales_reconciliation_bridge")

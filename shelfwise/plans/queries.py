@@ -190,6 +190,11 @@ def check_one_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_one_current_version(warehouse(spark, data_dir, "checks").dim_customer())
 
 
+def check_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where versions of one customer overlap or leave gaps."""
+    return quality.check_history_intervals(warehouse(spark, data_dir, "checks").dim_customer())
+
+
 def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "checks").materialize()
     return quality.run_suite(wh.checked_models(), wh.raw.raw("order_items"))
@@ -417,6 +422,15 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(raw.raw("order_items"), raw.raw("orders"), raw.raw("products"))
 
 
+def sales_reconciliation_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered order line by what became of it between its file and the sales fact."""
+    from shelfwise.operators.loading import STATUS_FAILED
+    from shelfwise.operators.orders import reconciliation_bridge as bridge
+    wh = warehouse(spark, data_dir)
+    failed = wh.raw.outcomes("order_items").filter(F.col("status") == STATUS_FAILED)
+    return bridge(wh.raw.checked("order_items"), failed, wh.stg("order_items", lineage=True), wh.raw.raw("orders"))
+
+
 def below_reorder_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.operators.inventory import below_reorder_daily_counts as below
     return below(warehouse(spark, data_dir).daily_inventory())

@@ -71,6 +71,7 @@ def frame(df, keys):
     ("product_pair_affinity", ["product_a", "product_b"]),
     ("stg_customers", None),
     ("check_accepted_values", ["model", "column_name", "value"]),
+    ("sales_reconciliation_bridge", ["delivery_date", "outcome"]),
 ])
 def test_job_matches_expected_sql(spark, data_root, folder, name, keys):
     path = f"{data_root}/{folder}"
