@@ -155,14 +155,16 @@ def calibrate(evidence: DataFrame) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000) -> DataFrame:
     """Score every document of ``docs`` (doc_id, text) with a model learnt from ``labels`` (doc_id, toxic).
 
     Returns doc_id, ``score`` from 0 to 1 and ``spans`` with the toxic passages. Only the documents
-    named in ``labels`` are learnt from. Other columns are ignored; rows with a null id are scored too.
+    named in ``labels`` are learnt from. The words' odds come from at most ``most_labels`` of them, drawn by a hash of the id;
+    these labels go to every executor, so that no text is moved. Other columns are ignored; rows with a null id are scored too.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    model = train(docs.select("doc_id", "text").join(known, "doc_id"))
+    drawn = known.where("doc_id is not null and toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
+    model = train(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     found = cut_lineage(find_segments(docs, model))
     slope, offset = calibrate(found.select("doc_id", "evidence").join(known, "doc_id"))
     return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"), "spans")
