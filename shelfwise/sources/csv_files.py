@@ -58,6 +58,14 @@ def field_schema(contract: FeedContract, spare: int = 16) -> T.StructType:
                          for k in range(len(contract.column_names) + spare)])
 
 
+def spare_columns(spark: SparkSession, path: str, contract: FeedContract, least: int = 16) -> int:
+    """How many fields beyond the contract's columns the widest line of some CSV files may have.
+
+    Separators inside quotes count too, so the number may be too high, which only adds empty fields."""
+    widest = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0
+    return max(least, widest - len(contract.column_names))
+
+
 def width(values: str) -> F.Column:
     """The place of the last field that has a value."""
     return F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1).otherwise(0)))
@@ -99,7 +107,8 @@ def file_checks(rows: DataFrame) -> DataFrame:
 def read_named_lines(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
     """``named_lines`` of a folder of delivery CSV files; none if there is no such folder."""
     try:
-        fields = spark.read.schema(field_schema(contract)).options(**READ_OPTIONS).csv(path)
+        schema = field_schema(contract, spare_columns(spark, path, contract))
+        fields = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

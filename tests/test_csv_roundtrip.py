@@ -85,3 +85,18 @@ def test_columns_are_found_by_name_in_each_file(spark, workdir):
     assert {(r.store_id, r.store_name, r.region, r.source_file[:17], r.line_number) for r in rows} == {
         ("S1", "One", "West", "stores_2025-09-01", 2), ("S2", "Two", "East", "stores_2025-09-02", 2),
         ("S3", "Three", "North", "stores_2025-09-02", 3), ("S4", "Four", None, "stores_2025-09-03", 2)}
+
+
+def test_a_file_with_many_more_columns_than_the_contract(spark, workdir):
+    from shelfwise.contracts import STORES
+    from shelfwise.sources.csv_files import file_checks, read_named_lines
+    more, names = [f"extra_{k}" for k in range(40)], list(STORES.column_names)
+    wide, narrow = "stores_2026-01-05_s000.csv", "stores_2026-01-06_s000.csv"
+    # Made up: the contract's columns stand behind forty others, and one line of the other file has a far value too many.
+    lines = [(wide, ",".join(more + names)), (wide, ",".join(["x"] * 40 + names)), (narrow, ",".join(names)), (narrow, ",".join(names + [""] * 50 + ["y"]))]
+    df = spark.createDataFrame(lines, "source_file string, value string").coalesce(1)
+    df.write.partitionBy("source_file").text(f"{workdir}/stores")
+    rows = read_named_lines(spark, f"{workdir}/stores", STORES)
+    (line,) = rows.filter(f"source_file = '{wide}' and line_number = 2").collect()
+    assert [line[c] for c in names] == names and line.lacking is None
+    assert {r.source_file: r.surplus for r in file_checks(rows).collect()} == {wide: False, narrow: True}
