@@ -133,23 +133,30 @@ def rows_of(b: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
 
 def best_in_cell(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The ``k`` best candidates of each query. Equal vectors are scored once, and of each the smallest
-    ids compete, so thousands of copies cost no more than one vector."""
-    ids, x = candidates["vec_id"].to_numpy(), rows_of(candidates, "embedding")
-    by_id = np.argsort(ids, kind="stable")
-    ids, x = ids[by_id], np.ascontiguousarray(x[by_id])
+    ids compete, so thousands of copies cost no more than one vector. An id counts once, with its best score."""
+    ids, x = candidates["vec_id"].to_numpy(), np.ascontiguousarray(rows_of(candidates, "embedding"))
     _, first, group = np.unique(x.view([("", x.dtype)] * x.shape[1]).ravel(), return_index=True, return_inverse=True)
-    members = np.split(ids[np.argsort(group, kind="stable")], np.cumsum(np.bincount(group))[:-1])
-    members, x = [m[:k + 1] for m in members], x[first]
+    pairs = np.unique(np.stack([group.ravel(), ids], 1), axis=0)
+    members = [m[:k + 1] for m in np.split(pairs[:, 1], np.cumsum(np.bincount(pairs[:, 0]))[:-1])]
+    x = x[first]
+    # The query itself may be among the best, and so may other vectors of an id that is stored with several.
+    take = min(len(x), k + 1 + len(pairs) - len(np.unique(ids)))
+    longest = np.linalg.norm(x, axis=1).max()
     own, q = queries["vec_id"].to_numpy(), rows_of(queries, "embedding")
     out = []
     for i in range(0, len(q), 256):
         rough = q[i:i + 256] @ x.T
-        take = min(k + 9, len(x))
-        near = np.argpartition(-rough, take - 1, axis=1)[:, :take]
-        for query, vector, at in zip(own[i:i + 256].tolist(), q[i:i + 256], near):
+        # Scores that differ by rounding only are all computed again, so that ties go to the smaller id.
+        least = np.partition(rough, len(x) - take, axis=1)[:, len(x) - take] - 1e-12 * longest * np.linalg.norm(q[i:i + 256], axis=1)
+        for query, vector, scores, bound in zip(own[i:i + 256].tolist(), q[i:i + 256], rough, least):
+            at = np.flatnonzero(scores >= bound)
             exact = (x[at] * vector).sum(axis=1)
-            found = sorted((-s, m) for s, g in zip(exact.tolist(), at.tolist()) for m in members[g].tolist() if m != query)
-            out += [(query, m, -s) for s, m in found[:k]]
+            best: dict[int, float] = {}
+            for s, m in sorted((-s, m) for s, g in zip(exact.tolist(), at.tolist()) for m in members[g].tolist() if m != query):
+                if len(best) == k:
+                    break
+                best.setdefault(m, -s)
+            out += [(query, m, s) for m, s in best.items()]
     columns = list(zip(*out)) or [(), (), ()]
     return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
                     ["query_id", "vec_id", "score"])
@@ -160,7 +167,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = 16
     """The ``k`` rows of ``vectors`` with the largest inner product with each row of ``queries``.
 
     Both have vec_id and embedding; a query never finds its own id. Vectors that are null, zero, or hold a
-    null or non-finite component take no part, nor do those of another length than the sample's. Returns
+    null or non-finite component take no part, nor do those of another length than the sample's. A row that is
+    stored twice counts once; of several vectors with one id the best score counts. Returns
     query_id, rank (from 1), vec_id and score, ties by the smaller vec_id. The classifier is fitted on about
     ``sample`` vectors drawn by a hash of the id; all vectors are indexed. A tenth of the sample, kept from the
     fit, tells how many of the ``parts`` partitions a query must search to reach ``recall``; it goes on while
@@ -171,7 +179,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = 16
     base = usable(vectors)
     total = base.count()
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < max(1, min(1 << 20, (sample << 20) // max(total, 1)))
-    rows = base.where(drawn).select("embedding").limit(2 * sample).collect() or base.select("embedding").limit(1).collect()
+    by_hash = base.where(drawn).orderBy(F.xxhash64("vec_id"))  # so that the part kept from the fit is a random one
+    rows = by_hash.select("embedding").limit(2 * sample).collect() or base.select("embedding").limit(1).collect()
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = int(np.bincount([len(r[0]) for r in rows]).argmax())
@@ -223,5 +232,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = 16
             [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (left.cogroup(right).applyInArrow(search, shape).withColumn("rank", F.row_number().over(order))
+    found = left.cogroup(right).applyInArrow(search, shape).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return (found.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

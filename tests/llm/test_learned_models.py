@@ -50,6 +50,23 @@ def test_nearest_recall_and_exact_scores(spark, data_root):
     assert found.vec_id.min() >= 0 and hits / n >= 0.9
 
 
+def test_nearest_with_ties_and_repeated_rows(spark):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 2, (300, 6)).astype(float)  # few different vectors, so most scores tie
+    rows = [(k, v.tolist()) for k, v in enumerate(x)]
+    other = [(k, (1 - x[k]).tolist()) for k in range(0, 300, 30)]  # one id with two vectors
+    vectors = spark.createDataFrame(rows + rows + other, "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 30 = 7"), k=20, parts=1).collect()
+    expected = []
+    for q in range(7, 300, 30):
+        score = x @ x[q]
+        for k, v in other:
+            score[k] = max(score[k], np.array(v) @ x[q])
+        order = [i for i in np.lexsort((np.arange(300), -score)).tolist() if i != q and x[i].any()][:20]
+        expected += [(q, rank, i, score[i]) for rank, i in enumerate(order, 1)] if x[q].any() else []
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_url_rules_and_unwanted_names(spark):
     urls = ["http://A.example.ORG/es/1", "http://example.org/en/12?x", "http://example.org/en/2", "http://x.com/de/", None, "none",
             "https://cheappills.example.net/en/1", *(f"https://news{k}.example.net/en/{k}" for k in range(40)),
