@@ -6,7 +6,9 @@ weight that grows with the square root of its count, and the sign of the sum is
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -81,10 +83,17 @@ def quarter(fingerprint: Column, k: int) -> Column:
     return F.conv(F.substring(fingerprint, 8 * k + 1, 8), 16, 10).cast("long")
 
 
+def quarters(fingerprint: Column) -> list[Column]:
+    return [quarter(fingerprint, k) for k in range(BITS // 32)]
+
+
+def differing_bits(a: list[Column], b: list[Column]) -> Column:
+    return reduce(add, (F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b)))
+
+
 def hamming(a: Column, b: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
-    return sum((F.bit_count(quarter(a, k).bitwiseXOR(quarter(b, k))) for k in range(1, BITS // 32)),
-               F.bit_count(quarter(a, 0).bitwiseXOR(quarter(b, 0))))
+    return differing_bits(quarters(a), quarters(b))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -98,19 +107,33 @@ def find_within(queries: DataFrame, index: DataFrame, radius: int = 6, blocks: i
     Both inputs have one string column ``fingerprint``; nulls and repeated rows count once. Returns
     ``query``, ``fingerprint`` and ``distance``. The digits are cut into ``blocks`` blocks. Fingerprints
     within the radius agree in at least ``blocks - radius`` of them, so one table is kept for each choice
-    of that many blocks, keyed by their digits, and a pair found in several tables is returned once.
+    of that many blocks, keyed by their digits. A pair that meets in several tables is returned by the first only.
     """
-    if not 0 <= radius < blocks or BITS // 4 % blocks:
-        raise ValueError("radius must be below blocks, and blocks must divide the digits evenly")
+    if not 0 <= radius < blocks or blocks not in (4, 8, 16, 32):
+        raise ValueError("blocks must be 4, 8, 16 or 32, and radius smaller")
     width = BITS // 4 // blocks
     tables = list(combinations(range(blocks), blocks - radius))
 
-    def keyed(df: DataFrame) -> DataFrame:
+    def keyed(df: DataFrame, name: str) -> DataFrame:
         block = [F.substring("fingerprint", width * k + 1, width) for k in range(blocks)]
-        keys = F.array(*(F.concat(F.lit(f"{t}:"), *(block[k] for k in choice)) for t, choice in enumerate(tables)))
-        return df.select("fingerprint").dropna().distinct().select("fingerprint", F.explode(keys).alias("key"))
-
-    found = keyed(queries).withColumnRenamed("fingerprint", "query").join(keyed(index), "key")
-    distance = hamming(F.col("query"), F.col("fingerprint"))
-    return (found.where(distance <= radius).select("query", "fingerprint", distance.alias("distance"))
-            .distinct())
+        # A key is a number; the rare keys that clash by chance are told apart by the blocks that agree.
+        keys = F.array(*(F.struct(F.lit(t).alias("table"), F.xxhash64(*(block[k] for k in choice)).alias("key"))
+                         for t, choice in enumerate(tables)))
+        parts = [part.alias(f"{name}{k}") for k, part in enumerate(quarters(F.col("fingerprint")))]
+        return df.select("fingerprint").dropna().distinct().select(*parts, F.explode(keys).alias("at")).select("at.*", *(f"{name}{k}" for k in range(BITS // 32)))
+
+    a, b = ([F.col(f"{name}{k}") for k in range(BITS // 32)] for name in "ab")
+    distance = differing_bits(a, b)
+
+    def agree(k: int) -> Column:
+        place, bits = 4 * width * k, 4 * width
+        apart = a[place // 32].bitwiseXOR(b[place // 32])
+        return F.shiftright(apart, 32 - bits - place % 32).bitwiseAND((1 << bits) - 1) == 0
+
+    # The first table in which two fingerprints meet is that of the first blocks in which they agree.
+    agreeing = F.filter(F.array(*(F.when(agree(k), k) for k in range(blocks))), lambda k: k.isNotNull())
+    choice = F.array(*(F.array(*map(F.lit, c)) for c in tables))[F.col("table")]
+    found = keyed(queries, "a").join(keyed(index, "b"), ["table", "key"]).where(distance <= radius)
+    text = [F.concat(*(F.lower(F.lpad(F.hex(x), 8, "0")) for x in side)) for side in (a, b)]
+    return (found.where(F.slice(agreeing, 1, blocks - radius) == choice)
+            .select(text[0].alias("query"), text[1].alias("fingerprint"), distance.alias("distance")))
