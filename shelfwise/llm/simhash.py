@@ -78,13 +78,9 @@ def simhash(text: Column | str) -> Column:
     return simhash_batch(text)
 
 
-def quarter(fingerprint: Column, k: int) -> Column:
-    """The k-th 32 bits of a fingerprint as a number."""
-    return F.conv(F.substring(fingerprint, 8 * k + 1, 8), 16, 10).cast("long")
-
-
-def quarters(fingerprint: Column) -> list[Column]:
-    return [quarter(fingerprint, k) for k in range(BITS // 32)]
+def numbers(fingerprint: Column) -> list[Column]:
+    """A fingerprint as 64-bit numbers."""
+    return [F.conv(F.substring(fingerprint, 16 * k + 1, 16), 16, -10).cast("long") for k in range(BITS // 64)]
 
 
 def differing_bits(a: list[Column], b: list[Column]) -> Column:
@@ -93,7 +89,7 @@ def differing_bits(a: list[Column], b: list[Column]) -> Column:
 
 def hamming(a: Column, b: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
-    return differing_bits(quarters(a), quarters(b))
+    return differing_bits(numbers(a), numbers(b))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -117,23 +113,23 @@ def find_within(queries: DataFrame, index: DataFrame, radius: int = 6, blocks: i
     def keyed(df: DataFrame, name: str) -> DataFrame:
         block = [F.substring("fingerprint", width * k + 1, width) for k in range(blocks)]
         # A key is a number; the rare keys that clash by chance are told apart by the blocks that agree.
-        keys = F.array(*(F.struct(F.lit(t).alias("table"), F.xxhash64(*(block[k] for k in choice)).alias("key"))
-                         for t, choice in enumerate(tables)))
-        parts = [part.alias(f"{name}{k}") for k, part in enumerate(quarters(F.col("fingerprint")))]
-        return df.select("fingerprint").dropna().distinct().select(*parts, F.explode(keys).alias("at")).select("at.*", *(f"{name}{k}" for k in range(BITS // 32)))
+        keys = F.array(*(F.xxhash64(F.lit(t), *(block[k] for k in choice)) for t, choice in enumerate(tables)))
+        return (df.select("fingerprint").dropna().distinct()
+                .select(*(x.alias(f"{name}{k}") for k, x in enumerate(numbers(F.col("fingerprint")))), F.posexplode(keys).alias("table", "key")))
 
-    a, b = ([F.col(f"{name}{k}") for k in range(BITS // 32)] for name in "ab")
+    a, b = ([F.col(f"{name}{k}") for k in range(BITS // 64)] for name in "ab")
     distance = differing_bits(a, b)
 
     def agree(k: int) -> Column:
         place, bits = 4 * width * k, 4 * width
-        apart = a[place // 32].bitwiseXOR(b[place // 32])
-        return F.shiftright(apart, 32 - bits - place % 32).bitwiseAND((1 << bits) - 1) == 0
+        apart = a[place // 64].bitwiseXOR(b[place // 64])
+        return F.shiftright(apart, 64 - bits - place % 64).bitwiseAND((1 << bits) - 1) == 0
 
     # The first table in which two fingerprints meet is that of the first blocks in which they agree.
     agreeing = F.filter(F.array(*(F.when(agree(k), k) for k in range(blocks))), lambda k: k.isNotNull())
     choice = F.array(*(F.array(*map(F.lit, c)) for c in tables))[F.col("table")]
-    found = keyed(queries, "a").join(keyed(index, "b"), ["table", "key"]).where(distance <= radius)
-    text = [F.concat(*(F.lower(F.lpad(F.hex(x), 8, "0")) for x in side)) for side in (a, b)]
+    # Neither side has a bound on its size, so none is broadcast.
+    found = keyed(queries, "a").hint("merge").join(keyed(index, "b").drop("table"), "key").where(distance <= radius)
+    text = [F.concat(*(F.lower(F.lpad(F.hex(x), 16, "0")) for x in side)) for side in (a, b)]
     return (found.where(F.slice(agreeing, 1, blocks - radius) == choice)
             .select(text[0].alias("query"), text[1].alias("fingerprint"), distance.alias("distance")))
