@@ -270,6 +270,42 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_level_counts(model: str, df: DataFrame, raw_items: DataFrame | None = None) -> DataFrame:
+    """(model, check_name, column_name, failures) of all checks of a model that look at one row at a time.
+
+    One aggregate counts them all, so the model is read once. Lists and ranges count distinct unfit values, the
+    other checks count rows. With ``raw_items`` the same pass gives the totals to reconcile with them.
+    """
+    counts, rows = [], []
+    for c in (c for c in DECLARED if c.model == model):
+        value = F.col(c.column) if c.column else None
+        if c.check == NOT_NULL:
+            failures = F.count_if(value.isNull())
+        elif c.check == BETWEEN:
+            failures = F.count_if(~value.between(F.lit(c.low), F.lit(c.high)))
+        elif c.check == ACCEPTED_VALUES:
+            failures = F.count_distinct(F.when(~value.isin(*c.values), value.cast("string")))
+        elif c.check == ACCEPTED_RANGE:
+            failures = F.count_distinct(F.when(~(value > F.lit(c.low)), value.cast("decimal(12,2)")))
+        else:
+            continue
+        counts.append(failures.alias(f"n{len(counts)}"))
+        rows.append((c.check, c.column, F.col(f"n{len(rows)}")))
+    if raw_items is not None:
+        raw = raw_items.agg(F.count(F.lit(1)).alias("raw_rows"),
+                            F.sum(F.col("line_total").cast("decimal(12,2)")).cast("decimal(38,2)").alias("raw_revenue"))
+        totals = df.agg(*counts, F.count(F.lit(1)).alias("fact_rows"), F.sum("line_total").cast("decimal(38,2)").alias("fact_revenue"))
+        totals = totals.crossJoin(raw)  # one row each
+        rows += [("reconcile_row_count", None, (F.col("raw_rows") != F.col("fact_rows")).cast("bigint")),
+                 ("reconcile_revenue", None,
+                  F.coalesce(F.abs(F.col("raw_revenue") - F.col("fact_revenue")) > F.lit(0.01), F.lit(False)).cast("bigint"))]
+    else:
+        totals = df.agg(*counts)
+    found = F.array(*(F.struct(F.lit(check).alias("check_name"), F.lit(column).cast("string").alias("column_name"),
+                               failures.alias("failures")) for check, column, failures in rows))
+    return totals.select(F.lit(model).alias("model"), F.inline(found))
+
+
 def run_suite(models: dict[str, DataFrame], raw_items: DataFrame) -> DataFrame:
     """All declared checks reduced to (model, check_name, column_name, failures, passed)."""
     spark = raw_items.sparkSession
@@ -280,20 +316,12 @@ def run_suite(models: dict[str, DataFrame], raw_items: DataFrame) -> DataFrame:
         return (df.groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
                 .withColumn("check_name", F.lit(kind)))
 
-    found = [
+    row_level = (NOT_NULL, BETWEEN, ACCEPTED_VALUES, ACCEPTED_RANGE)
+    found = [row_level_counts(model, models[model], raw_items if model == "fct_sales" else None)
+             for model in _by_model([c for c in DECLARED if c.check in row_level])]
+    found += [
         counted(unique_report(models), UNIQUE),
-        not_null_report(models).select("model", "column_name", F.col("null_rows").alias("failures"),
-                                       F.lit(NOT_NULL).alias("check_name")),
-        counted(accepted_values_report(models), ACCEPTED_VALUES),
         counted(relationships_report(models), RELATIONSHIPS),
-        counted(accepted_range_report(models), ACCEPTED_RANGE),
-        counted(between_report(models).withColumn("model", F.lit("fct_sales")), BETWEEN),
-        reconcile_row_count(raw_items, models["fct_sales"]).agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit("fct_sales").alias("model"), F.lit(None).cast("string").alias("column_name"),
-                "failures", F.lit("reconcile_row_count").alias("check_name")),
-        reconcile_revenue(raw_items, models["fct_sales"]).agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit("fct_sales").alias("model"), F.lit(None).cast("string").alias("column_name"),
-                "failures", F.lit("reconcile_revenue").alias("check_name")),
         check_one_current_version(models["dim_customer"]).agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit("dim_customer").alias("model"), F.lit(None).cast("string").alias("column_name"),
                 "failures", F.lit("check_one_current_version").alias("check_name")),

@@ -196,8 +196,9 @@ def check_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every declared check over a full build and keep the results as the table ``check_results`` beside it."""
     wh = warehouse(spark, data_dir, "checks").materialize()
-    return quality.run_suite(wh.checked_models(), wh.raw.raw("order_items"))
+    return wh.store.write("check_results", quality.run_suite(wh.checked_models(), wh.raw.raw("order_items")))
 
 
 # ingestion --------------------------------------------------------------------------------

@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 from shelfwise.operators import quality
@@ -55,3 +56,46 @@ def test_declared_suite_has_52_checks():
     assert kinds.count("unique") == 13 and kinds.count("not_null") == 19
     assert kinds.count("relationships") == 9 and kinds.count("accepted_values") == 3
     assert kinds.count("accepted_range") == 2 and kinds.count("between") == 3
+
+
+def test_suite_equals_the_single_checks(spark):
+    """Made-up rows for every model, with NULLs, repeated keys and unfit values in each checked column."""
+    rng, columns = random.Random(5), {}
+    for c in quality.DECLARED:
+        own = columns.setdefault(c.model, {})
+        if c.column:
+            own[c.column] = "decimal(12,2)" if c.low is not None else own.get(c.column, "string")
+        if c.parent:
+            columns.setdefault(c.parent, {}).setdefault(c.parent_column, "string")
+    columns["dim_customer"]["is_current"] = "boolean"
+
+    def value(kind):
+        return {"string": rng.choice([None, "GOLD", "ONLINE", "PENDING", *"abcdefgh"]), "boolean": rng.random() < 0.7,
+                "decimal(12,2)": rng.choice([None, Decimal("0.00"), Decimal("-3.00"), Decimal("0.50"), Decimal("101.00")])}[kind]
+
+    models = {m: spark.createDataFrame([tuple(map(value, own.values())) for _ in range(30)], ", ".join(f"{c} {t}" for c, t in own.items()))
+              for m, own in columns.items()}
+    raw = spark.createDataFrame([("7.00",)], "line_total string")
+    got = {(r.model, r.check_name, r.column_name): r.failures for r in quality.run_suite(models, raw).collect()}
+
+    expected = {}
+    for c in quality.DECLARED:
+        df = models[c.model]
+        if c.check == quality.UNIQUE:
+            n = quality.check_unique(df, [c.column]).count()
+        elif c.check == quality.NOT_NULL:
+            n = quality.check_not_null(df, [c.column]).first().null_rows
+        elif c.check == quality.ACCEPTED_VALUES:
+            n = quality.check_accepted_values(df, c.column, c.values).count()
+        elif c.check == quality.RELATIONSHIPS:
+            n = quality.check_relationships(df, c.column, models[c.parent], c.parent_column).count()
+        elif c.check == quality.ACCEPTED_RANGE:
+            n = quality.check_accepted_range(df, c.column, c.low).count()
+        elif c.check == quality.BETWEEN:
+            n = quality.check_between(df, c.column, c.low, c.high, id_column="sales_key").count()
+        elif c.check == "check_one_current_version":
+            n = quality.check_one_current_version(df).count()
+        else:
+            n = getattr(quality, c.check)(raw, df).count()
+        expected[c.model, c.check, c.column] = n
+    assert len(got) == 52 and got == expected and sum(n > 0 for n in got.values()) > 40
