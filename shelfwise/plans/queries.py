@@ -702,9 +702,18 @@ def stream_sales_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                              new_workspace(spark, "stream-sales-fact"), products, stores, snapshot)
 
 
+def _nightly(spark: SparkSession, data_dir: str):
+    from shelfwise.plans.nightly import NightlyRefresh
+    job = NightlyRefresh(spark, new_workspace(spark, "nightly"))
+    job.run(data_dir)
+    return job
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery day: batch outcome, incremental fact sizes and failed checks after the
-    nightly job of that day, all days replayed in one pass."""
-    from shelfwise.plans.nightly import nightly_report
-    wh = warehouse(spark, data_dir, "nightly").materialize([], include_raw=True)
-    return nightly_report(wh, _run_days(wh))
+    """Per delivery day: batch outcome, sizes of the stored facts and failed checks after its night."""
+    return _nightly(spark, data_dir).report()
+
+
+def check_failures_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result of every declared check after each delivery day, and by how much the day changed it."""
+    return _nightly(spark, data_dir).check_failures()

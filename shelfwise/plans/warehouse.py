@@ -16,8 +16,10 @@ from shelfwise.tables import TableStore
 
 
 class Warehouse:
-    def __init__(self, raw, store: TableStore | None = None):
+    def __init__(self, raw, store: TableStore | None = None, continue_history: bool = False):
+        """With ``continue_history`` the stored customer history is taken further instead of built anew."""
         self.raw = raw
+        self.continue_history = continue_history
         self.spark = raw.spark
         self.store = store
         self._memo: dict[str, DataFrame] = {}
@@ -67,6 +69,11 @@ class Warehouse:
                       files.select("delivery_date").distinct().collect()
                       if r["delivery_date"] is not None)
         snap = history.empty_snapshot(self.spark)
+        if self.continue_history and store.exists("customer_snapshot"):
+            # Runs after the last one that changed anything are repeated; they change nothing again.
+            snap = store.read("customer_snapshot")
+            last = snap.agg(F.max(F.greatest("_opened_run", "_closed_run")).alias("day")).first()["day"]
+            days = [d for d in days if last is None or d > last]
         for day in days:
             src = source.filter(F.col("_delivery_date") == F.lit(day))
             systems = (files.filter(F.col("delivery_date") == F.lit(day))
