@@ -8,6 +8,9 @@ The windows around one anchor are a short path. Equal paths are one from the sta
 differ, the graph branches, and they are split into single edges to find the first document of each. All other
 paths are joined to longer ones, as long as the places where one ends are exactly those where the next begins. So a
 repeated passage becomes one path with a source, the first document that has it, and the place there.
+
+Documents with the same text are settled by a hash of it. Only the first of them enters the graph, and texts are compressed
+before they move.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from shelfwise.llm.groups import limit_batches
 from shelfwise.llm.repeats import sliding_minimum
-from shelfwise.llm.words import numbered_words, slices
+from shelfwise.llm.words import numbered_words, packed, slices, unpacked
 from shelfwise.session import new_workspace
 
 ANCHOR = 4
@@ -69,25 +72,30 @@ def paths(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def anchors(docs: DataFrame, width: int) -> DataFrame:
-    """The distinct anchors of every document."""
+    """The anchors of every text, with the text's hash ``mark``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for rows, texts in slices(b, b[1]):
                 (text, _, _, anchor, _), _ = paths(texts, width)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), rows[0].take(pa.array(text))], ["anchor", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), rows[0].take(pa.array(text))], ["anchor", "mark"])
+
+    return docs.select("mark", "text").mapInArrow(run, "anchor long, mark long")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long")
 
+def find_paths(docs: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
+    """All paths around anchors that different texts share, with a hash of the path and of each of its windows.
 
-def find_paths(docs: DataFrame, width: int) -> DataFrame:
-    """All paths around anchors that occur more than once, with a hash of the path and of each of its windows."""
-    found = anchors(docs, width)
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    Of documents with one text, only the one in ``firsts`` (mark, size, first) is searched.
+    """
+    of_anchor = Window.partitionBy("anchor")
+    shared = anchors(docs, width).withColumn("least", F.min("mark").over(of_anchor)).withColumn("most", F.max("mark").over(of_anchor))
+    wanted = (shared.where("least < most").groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))
+              .join(firsts, "mark").select(F.col("first").alias("doc_id"), "mark", "anchors"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for rows, texts in slices(b, b[2]):
+            for rows, sizes in slices(b, b[2]):
+                texts = unpacked(rows[4], sizes)
                 (text, first, n, anchor, at), edges = paths(texts, width)
                 own = np.split(anchor, np.searchsorted(text, np.arange(1, len(texts))))
                 shared = rows[3]
@@ -103,10 +111,14 @@ def find_paths(docs: DataFrame, width: int) -> DataFrame:
                      pa.array(whole.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(windows))],
                     ["doc_id", "place", "n", "anchor", "path", "edges"])
 
-    return (docs.join(wanted, "doc_id").select("doc_id", "begin", "text", "anchors")
+    return (compressed(docs).join(wanted, ["doc_id", "mark"]).select("doc_id", "begin", "size", "anchors", "data")
             .mapInArrow(run, "doc_id long, place long, n int, anchor long, path long, edges array<long>"))
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "mark", "begin", "size", packed("text").alias("data"))
+
+
 def places(place: F.Column) -> F.Column:
     """One number for all places of a path; a sum, so that rows which are stored twice do not cancel out. It is
     null if there are too many to add up, and such paths stay single."""
@@ -128,23 +140,28 @@ def compact(classes: DataFrame) -> DataFrame:
 
 
 def split_branches(classes: DataFrame) -> DataFrame:
-    """Split paths into single edges and find the first document of each."""
-    edges = classes.select("anchor", "path", F.col("source.doc_id").alias("doc_id"), F.posexplode("edges").alias("at", "edge"))
-    firsts = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    """Split paths into single edges and find the first document of each. Dealt by anchor, all edges that may be equal are together."""
+    edges = classes.repartition("anchor").select("anchor", "path", F.col("source.doc_id").alias("doc_id"), F.posexplode("edges").alias("at", "edge"))
+    firsts = edges.withColumn("first", F.min("doc_id").over(Window.partitionBy("anchor", "edge")))
     part = F.struct("at", F.lit(1).cast("long").alias("n"), F.col("first").alias("doc_id"))
-    return edges.drop("doc_id").join(firsts, ["anchor", "edge"]).groupBy("anchor", "path").agg(F.collect_list(part).alias("parts"))
+    return firsts.groupBy("anchor", "path").agg(F.collect_list(part).alias("parts"))
 
 
 @F.arrow_udf(CUT)
-def without_spans(texts: pa.Array, windows: pa.Array, width: pa.Array) -> pa.Array:
-    """The words of each text that no window of some ranges covers, joined by single spaces."""
-    out = []
-    for part, own in slices(windows, texts):
-        known, word, begins = numbered_words(own)
-        kept = np.ones(len(word), bool)
+def without_spans(data: pa.Array, sizes: pa.Array, windows: pa.Array, width: pa.Array) -> pa.Array:
+    """The words of each packed text that no window of some ranges covers, joined by single spaces.
+
+    A range may go on beyond the text's last window."""
+    out, done = [], 0
+    for part, size in slices(windows, sizes):
+        known, word, begins = numbered_words(unpacked(data.slice(done, len(part)), size))
+        done += len(part)
+        kept, span = np.ones(len(word), bool), width[0].as_py()
         for k, ranges in enumerate(part.to_pylist()):
             for r in ranges or ():
-                kept[begins[k] + r["first"]:begins[k] + r["last"] + width[0].as_py()] = False
+                end = min(begins[k] + r["last"] + span, begins[k + 1])
+                if end - begins[k] - r["first"] >= span:
+                    kept[begins[k] + r["first"]:end] = False
         words, ends = known[word[kept]], np.append(0, np.cumsum(kept))[begins].tolist()
         out += [{"kept": " ".join(words[i:j]), "n_words": n, "n_removed": n - j + i}
                 for i, j, n in zip(ends, ends[1:], np.diff(begins).tolist())]
@@ -165,24 +182,34 @@ def drop_copied_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     limit_batches(spark)
     folder = new_workspace(spark, "spans")
     # A place is a word's number in its text; the checksum above it tells texts with one doc_id apart.
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), 32).alias("begin"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).select(
+        "*", F.xxhash64("text").alias("mark"), F.octet_length("text").alias("size"))
+    docs = docs.withColumn("begin", F.shiftleft(F.pmod("mark", F.lit(1 << 30)), 32))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = stored(find_paths(docs.where("doc_id is not null"), width), "paths")
-    classes = stored(found.groupBy("anchor", "path").agg(
+    known_docs = docs.where("doc_id is not null")
+    firsts = stored(known_docs.groupBy("mark", "size").agg(F.min("doc_id").alias("first")), "firsts")
+    found = stored(find_paths(known_docs, firsts, width), "paths")
+    classes = found.repartition("anchor").groupBy("anchor", "path").agg(
         F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        places(F.col("place")).alias("begins"), places(F.col("place") + F.col("n")).alias("ends"), F.first("edges").alias("edges")), "classes")
-    branched = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    alone = classes.join(branched, "anchor", "left_anti").where("last > source.doc_id")
-    known = compact(alone).union(split_branches(classes.join(branched, "anchor")))
+        places(F.col("place")).alias("begins"), places(F.col("place") + F.col("n")).alias("ends"), F.first("edges").alias("edges"))
+    of_anchor = Window.partitionBy("anchor")
+    classes = classes.withColumn("branched", F.min("path").over(of_anchor) < F.max("path").over(of_anchor))
+    # Only branches are split, so only they keep the hashes of their windows.
+    classes = stored(classes.where("branched or last > source.doc_id").withColumn("edges", F.when(F.col("branched"), F.col("edges"))), "classes")
+    known = compact(classes.where("not branched")).union(split_branches(classes.where("branched")))
     earlier = F.filter("parts", lambda p: p["doc_id"] < F.col("doc_id"))
     first = F.col("place") % (1 << 32)
     ranges = F.transform(earlier, lambda p: F.struct((first + p["at"]).alias("first"), (first + p["at"] + p["n"] - 1).alias("last")))
     windows = (found.select("anchor", "path", "doc_id", "place").join(known, ["anchor", "path"])
                .select("doc_id", (F.col("place") - first).alias("begin"), ranges.alias("windows")).where("size(windows) > 0")
                .groupBy("doc_id", "begin").agg(F.flatten(F.collect_list("windows")).alias("windows")))
-    return (docs.join(windows, ["doc_id", "begin"], "left")
-            .select("doc_id", without_spans("text", "windows", F.lit(width)).alias("cut")).select("doc_id", "cut.*"))
+    # All windows of a copy are in the first document with its text.
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(1 << 32).alias("last")))
+    copies = (known_docs.select("doc_id", "begin", "mark", "size").join(firsts, ["mark", "size"]).where("first < doc_id")
+              .select("doc_id", "begin").distinct().withColumn("windows", everything))
+    return (compressed(docs).join(windows.unionByName(copies), ["doc_id", "begin"], "left")
+            .select("doc_id", without_spans("data", "size", "windows", F.lit(width)).alias("cut")).select("doc_id", "cut.*"))

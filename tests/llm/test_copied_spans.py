@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from shelfwise.llm import spans
 from shelfwise.llm.spans import drop_copied_spans
 
 
@@ -44,5 +45,14 @@ def test_passages_that_lie_apart_in_documents_stored_twice(spark):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in found) == sorted(kept_words(docs, 13))
 
 
+def test_copies_of_whole_texts_store_no_paths(spark, workdir, monkeypatch):
+    monkeypatch.setattr(spans, "new_workspace", lambda spark, label: workdir)
+    texts = [" ".join(f"{c}{k}" for k in range(60)) for c in "abc"] + ["too short to be a copy", "", None]
+    docs = [(i, texts[i % 6]) for i in range(30)] + [(3, texts[3]), (None, texts[0])]
+    found = drop_copied_spans(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept) for r in found), key=repr) == sorted(kept_words(docs, 13), key=repr)
+    assert spark.read.parquet(f"{workdir}/paths").count() == 0
+
+
 def test_no_documents(spark):
     assert drop_copied_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
