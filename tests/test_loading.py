@@ -85,3 +85,14 @@ def test_repeated_delivery_counts_once(spark):
     lines = extract_lines(delivered(spark, ORDERS, [row, row]), ORDERS)
     assert lines.count() == 1
     assert lines.select(F.col("delivery_date")).first()[0] == dt.date(2026, 1, 2)
+
+
+def test_lines_are_shuffled_whole_once(spark, capsys):
+    file = "orders_2026-01-31_s000.csv"
+    rows = [order_row(key, "2026-01-31 10:00:00", file, n) for n, key in enumerate(["O1", "O2", "O1", None, "NA", "O2"], 1)]
+    lines = extract_lines(delivered(spark, ORDERS, rows + rows[:1]), ORDERS)
+    loading.loaded_raw(lines, ORDERS, RUN).explain()
+    # Once for the lines, and for the outcomes of their files the same lines and then one row per file.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    repeated = {r.line_number: "duplicate" in (r.validation_error or "") for r in loading.check_lines(lines, ORDERS).collect()}
+    assert repeated == {1: False, 2: False, 3: True, 4: False, 5: True, 6: True}
