@@ -96,3 +96,29 @@ def test_lines_are_shuffled_whole_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
     repeated = {r.line_number: "duplicate" in (r.validation_error or "") for r in loading.check_lines(lines, ORDERS).collect()}
     assert repeated == {1: False, 2: False, 3: True, 4: False, 5: True, 6: True}
+
+
+def test_lines_of_a_table_are_dealt_out_once(spark, tmp_path):
+    """Made-up orders, one line there twice: the counts, rows and errors are those of single lines, and the latest state of
+    each order needs no further shuffle of the lines."""
+    from shelfwise.operators.enrich import latest_order_state
+    from shelfwise.operators.staging import stg_orders
+    from shelfwise.plans.layers import FeedRawLayer
+    names = [*ORDERS.column_names, "source_file", "line_number"]
+    file = "orders_2026-01-05_s000.csv"
+    rows = [("O1", "C1", "S1", "2026-01-05 10:00:00", "placed", "card", "USD", "2026-01-05 10:00:00", file, 2),
+            ("O1", "C1", "S1", "2026-01-05 10:00:00", "paid", "card", "USD", "2026-01-05 11:00:00", file, 3),
+            (" ", "C2", "S1", "2026-01-05 10:00:00", "placed", "card", "USD", None, file, 4),
+            ("O2", "C2", "S1", " 2026-01-05 12:00:00 ", "placed", "card", "USD", None, file, 5)]
+    schema = ", ".join(f"{n} {'bigint' if n == 'line_number' else 'string'}" for n in names)
+    spark.createDataFrame(rows + rows[:1] * 2, schema).write.parquet(f"{tmp_path}/order_feed.parquet")
+    layer = FeedRawLayer(spark, str(tmp_path))
+    found = {r.line_number: r.validation_error for r in layer.checked("orders").collect()}
+    assert found == {2: None, 3: "duplicate order_id within file; ", 4: "order_id is null/blank; ", 5: None}
+    outcome = layer.outcomes("orders").first()
+    assert (outcome.rows_read, outcome.rows_loaded, outcome.rows_rejected) == (4, 2, 2)
+    latest = latest_order_state(stg_orders(layer.raw("orders"), lineage=True))
+    assert {(r.order_id, r.order_status, r.order_date.hour) for r in latest.collect()} == {("O1", "PLACED", 10), ("O2", "PLACED", 12)}
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    # Once for the rows, and twice (by order, by file) for the counts that tell which files load.
+    assert plan.count("Exchange hashpartitioning") == 3
