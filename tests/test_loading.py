@@ -119,6 +119,6 @@ def test_lines_of_a_table_are_dealt_out_once(spark, tmp_path):
     assert (outcome.rows_read, outcome.rows_loaded, outcome.rows_rejected) == (4, 2, 2)
     latest = latest_order_state(stg_orders(layer.raw("orders"), lineage=True))
     assert {(r.order_id, r.order_status, r.order_date.hour) for r in latest.collect()} == {("O1", "PLACED", 10), ("O2", "PLACED", 12)}
-    plan = latest._jdf.queryExecution().executedPlan().toString()
+    plan = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     # Once for the rows, and twice (by order, by file) for the counts that tell which files load.
     assert plan.count("Exchange hashpartitioning") == 3
