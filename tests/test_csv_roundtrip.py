@@ -100,3 +100,16 @@ def test_a_file_with_many_more_columns_than_the_contract(spark, workdir):
     (line,) = rows.filter(f"source_file = '{wide}' and line_number = 2").collect()
     assert [line[c] for c in names] == names and line.lacking is None
     assert {r.source_file: r.surplus for r in file_checks(rows).collect()} == {wide: False, narrow: True}
+
+
+def test_files_are_dealt_out_once(spark, tmp_path, monkeypatch):
+    """Made-up lines, one there twice: dropping the copy takes no shuffle besides the one that brings a file together."""
+    from shelfwise.contracts import STORES
+    from shelfwise.sources.csv_files import write_feed_csv
+    row = ("S1", "Corner shop", "stores_2026-01-05_s000.csv", 2)
+    lines = spark.createDataFrame([row, row], "store_id string, store_name string, source_file string, line_number bigint")
+    written, write = [], type(lines).write.fget
+    monkeypatch.setattr(type(lines), "write", property(lambda df: written.append(df) or write(df)))
+    path = write_feed_csv(lines, STORES, str(tmp_path))
+    assert spark.read.option("header", True).csv(path).count() == 1
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
