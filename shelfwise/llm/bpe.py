@@ -24,6 +24,8 @@ from shelfwise.llm.groups import limit_batches
 
 # A text may be cut before a single space between two visible characters: no word spans that place.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
+# A Latin word, alone or before a full stop or comma: it needs no look at a vocabulary's split pattern.
+PLAIN = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+[,.]?$"
 # Words remembered between batches; with more, a task starts anew.
 WORDS_KEPT = 300_000
 SLICE_ROWS = 1000
@@ -73,7 +75,8 @@ class ByteBpe:
             tokens[i] = bytes(byte_of[c] for c in token)
         self.byte_ends = np.append(0, np.cumsum([len(t) for t in tokens]))
         self.byte_data = np.frombuffer(b"".join(tokens), np.uint8)
-        self.forget()
+        self.forget_pieces()
+        self.forget_words()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols; ``NO_RANK`` for pairs that never merge."""
@@ -81,14 +84,15 @@ class ByteBpe:
         at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
         return np.where(self.codes[at] == code, self.code_rank[at], NO_RANK)
 
-    def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def merge_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and where each word's begin, with the end of the last."""
-        if not words:
+        if not len(words):
             return np.zeros(1, np.int64), np.empty(0, np.int32)
-        text = [w.encode() for w in words]
-        ends = np.cumsum([len(w) for w in text])
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+        data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+        ends = offsets[1:] - offsets[0]
         n, none = int(ends[-1]), self.size
-        data = np.frombuffer(b"".join(text), np.uint8)
         symbol = np.append(self.first_ids[data], none)
         symbol[ends - 1] = self.last_ids[data[ends - 1]]
         after, before = np.arange(1, n + 2), np.arange(-1, n)
@@ -137,7 +141,9 @@ class ByteBpe:
         texts = pc.fill_null(texts, "")
         cut = pc.split_pattern(texts, " ")
         if not self.word_end:
-            odd = [w for w in pc.unique(cut.flatten()).to_pylist() if not w or w[0].isspace() or w[-1].isspace()]
+            words = pc.unique(cut.flatten())
+            words = words.filter(pc.invert(pc.match_substring_regex(words, PLAIN))).to_pylist()
+            odd = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
             if odd:
                 holds = pc.is_in(cut.flatten(), pa.array(odd)).to_numpy(zero_copy_only=False)
                 rows = np.unique(np.searchsorted(cut.offsets.to_numpy(), np.flatnonzero(holds), side="right") - 1)
@@ -146,47 +152,78 @@ class ByteBpe:
                 order[rows] = len(cut) + np.arange(len(rows))
                 cut = pa.concat_arrays([cut, mended]).take(pa.array(order))
         offsets, flat = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
-        at, words = flat.indices.to_numpy(), flat.dictionary.to_pylist()
-        first = offsets[:-1][np.diff(offsets) > 0]
-        heads, place = np.unique(at[first], return_inverse=True)
-        at = at.copy()
-        at[first] = len(words) + place
+        at, words = flat.indices.to_numpy(), flat.dictionary
         if len(self.ends) > WORDS_KEPT:
-            self.forget()
-        known = np.concatenate([self.look_up(words, " "), self.look_up([words[h] for h in heads.tolist()], "")])
+            self.forget_pieces()
+        if len(self.merged) > WORDS_KEPT:
+            self.forget_words()
+        known = self.look_up(words, " ")
+        if not self.word_end:  # else a word is the same with and without a space before it
+            first = offsets[:-1][np.diff(offsets) > 0]
+            heads, place = np.unique(at[first], return_inverse=True)
+            at = at.copy()
+            at[first] = len(words) + place
+            known = np.concatenate([known, self.look_up(words.take(pa.array(heads)), "")])
         ends, ids = gathered(self.ends, self.ids, np.diff(offsets), known[at])
         return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
-    def forget(self) -> None:
-        self.known: dict[str, dict[str, int]] = {" ": {}, "": {}}
+    def forget_pieces(self) -> None:
+        self.known = {space: (pa.array([], pa.string()), np.empty(0, np.int64)) for space in (" ", "")}
         self.ends, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
 
-    def look_up(self, words: list[str], space: str) -> np.ndarray:
-        """Where the ids of each piece that follows ``space`` are kept; new pieces are merged first."""
-        known = self.known[space]
-        if new := [w for w in words if w not in known]:
-            unit: dict[str | int, int] = {}
-            parts = [[unit.setdefault(p, len(unit)) for p in self.parts(w, space)] for w in new]
-            ends, ids = self.merge_words([" " if isinstance(p, int) else p for p in unit])
-            for p, k in unit.items():
-                if isinstance(p, int):
-                    ids[ends[k]] = p
-            ends, ids = gathered(ends, ids, np.array([len(p) for p in parts], np.int64),
-                                 np.array([k for p in parts for k in p], np.int64))
-            known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-            self.ends = np.append(self.ends, self.ends[-1] + ends[1:])
-            self.ids = np.append(self.ids, ids)
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    def forget_words(self) -> None:
+        self.merged = pa.array([], pa.string())
+        self.merged_ends, self.merged_ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+
+    def look_up(self, pieces: pa.StringArray, space: str) -> np.ndarray:
+        """Where the ids of each piece that follows ``space`` are kept."""
+        known, places = self.known[space]
+        new, at = numbered(pieces, known)
+        if len(new):
+            words, sizes, word_at = self.words(new, space)
+            new_words, word = numbered(words, self.merged)
+            ends, ids = self.merge_words(new_words)
+            self.merged = pa.concat_arrays([self.merged, new_words])
+            self.merged_ends = np.append(self.merged_ends, self.merged_ends[-1] + ends[1:])
+            self.merged_ids = np.append(self.merged_ids, ids)
+            special = np.array([*self.special.values()], np.int32)
+            ends = np.append(self.merged_ends, self.merged_ends[-1] + 1 + np.arange(len(special)))
+            word = np.append(word, len(self.merged) + np.arange(len(special)))
+            ends, ids = gathered(ends, np.append(self.merged_ids, special), sizes, word[word_at])
+            places = np.append(places, len(self.ends) - 1 + np.arange(len(new)))
+            self.known[space] = pa.concat_arrays([known, new]), places
+            self.ends, self.ids = np.append(self.ends, self.ends[-1] + ends[1:]), np.append(self.ids, ids)
+        return places[at]
+
+    def words(self, pieces: pa.StringArray, space: str) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+        """The distinct words in pieces of text that follow ``space``, how many words each piece has, and their
+        numbers. The numbers after those of the words stand for the special tokens."""
+        plain = pc.match_substring_regex(pieces, PLAIN)
+        simple, plain = pieces.filter(plain), plain.to_numpy(zero_copy_only=False)
+        stems = pc.utf8_rtrim(simple, ",.")
+        stems = pc.utf8_lower(stems) if self.word_end else pc.binary_join_element_wise(space, stems, "")
+        other = [self.parts(p, space) for p in pieces.filter(pa.array(~plain)).to_pylist()]
+        parts = [p for own in other for p in own]
+        words = pa.concat_arrays([stems, pa.array([",", "."]), pa.array([p if isinstance(p, str) else "," for p in parts], pa.string())])
+        words = words.dictionary_encode()
+        number = words.indices.to_numpy().astype(np.int64)
+        stem, comma, stop, rest = np.split(number, [len(stems), len(stems) + 1, len(stems) + 2])
+        special = {i: len(words.dictionary) + k for k, i in enumerate(self.special.values())}
+        for k, p in enumerate(parts):
+            if isinstance(p, int):
+                rest[k] = special[p]
+
+        with_comma, with_stop = (pc.ends_with(simple, c).to_numpy(zero_copy_only=False) for c in ",.")
+        sizes = np.empty(len(pieces), np.int64)
+        sizes[plain], sizes[~plain] = 1 + (with_comma | with_stop), [len(own) for own in other]
+        first = (np.cumsum(sizes) - sizes)[plain]
+        at = np.full(sizes.sum(), -1)
+        at[first], at[first[with_comma] + 1], at[first[with_stop] + 1] = stem, comma, stop
+        at[at < 0] = rest
+        return words.dictionary, sizes, at
 
     def parts(self, piece: str, space: str) -> list[str | int]:
-        """The words in a piece of text that follows ``space``, and the ids of special tokens in it.
-
-        Plain Latin words, alone or before a full stop or comma, need no look at the split pattern.
-        """
-        word, stop = (piece[:-1], piece[-1:]) if piece[-1:] in (",", ".") else (piece, "")
-        if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
-            word = word.lower() if self.word_end else space + word
-            return [word, stop] if stop else [word]
+        """The words in a piece of text that follows ``space``, and the ids of special tokens in it."""
         piece = piece if self.word_end else space + piece
         if "<" not in piece or not self.special_split:
             return self.split(piece)
@@ -206,6 +243,15 @@ class ByteBpe:
                         pa.string())
 
 
+def numbered(values: pa.StringArray, known: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The values that are not ``known`` yet, and the number of each value once these are added at its end."""
+    at = pc.index_in(values, known)
+    new = at.is_null().to_numpy(zero_copy_only=False)
+    at = at.fill_null(0).to_numpy().astype(np.int64)
+    at[new] = len(known) + np.arange(new.sum())
+    return values.filter(pa.array(new)), at
+
+
 def gathered(starts: np.ndarray, values: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join runs of ``values``: the runs ``at``, of which each result takes the next ``sizes``."""
     length = np.diff(starts)[at]

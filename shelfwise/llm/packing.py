@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm.bpe import SLICE_ROWS, load
+from shelfwise.llm.bpe import load
 from shelfwise.llm.groups import limit_batches
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, length: in
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-        for b in (b.slice(k, SLICE_ROWS) for b in batches for k in range(0, b.num_rows, SLICE_ROWS)):
+        for b in batches:
             rows = [p for doc_id, ids in zip(b[0].to_pylist(), encode(b[1]))
                     for p in packer.add(doc_id, np.append(ids.values.to_numpy(), end))]
             if rows:

@@ -2,10 +2,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.bpe import bpe_columns
+from shelfwise.llm.bpe import ByteBpe, bpe_columns
 from shelfwise.llm.packing import fill, pack_documents
 from shelfwise.llm.queries import vocabulary
 
@@ -31,6 +32,17 @@ def test_bpe_equals_the_tokenizers_library_and_decodes_back(spark):
         assert r.back == (texts[r.doc_id] or "")
 
 
+def test_words_that_drop_white_space_are_merged_once_wherever_they_stand(monkeypatch):
+    path, merged = vocabulary("word_bpe_49k.json"), []
+    with open(path, encoding="utf-8") as f:
+        encoder = ByteBpe(f.read())
+    merge = encoder.merge_words
+    monkeypatch.setattr(encoder, "merge_words", lambda words: merged.extend(map(str, words)) or merge(words))
+    text = "Reading reading, and reading."
+    assert encoder.encode(pa.array([text])).to_pylist() == [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids]
+    assert sorted(merged) == [",", ".", "and", "reading"]
+
+
 def test_packing_places_every_token_once_without_padding(spark):
     path = vocabulary("word_bpe_49k.json")
     texts = odd_texts() + ["many words " * 900]
