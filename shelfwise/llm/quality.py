@@ -82,6 +82,13 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(features(text) @ self.weights + self.offset, -30, 30))))
 
 
+def reordered(x: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``x`` with its rows in the given order. It is changed in place, a few columns at a time."""
+    for k in range(0, x.shape[1], 64):
+        x[:, k:k + 64] = x[order, k:k + 64]
+    return x
+
+
 def fit_scorer(x: np.ndarray, y: np.ndarray) -> QualityModel:
     """Logistic regression by gradient descent with momentum. Overwrites ``x``."""
     centre = x.mean(axis=0)
@@ -121,14 +128,16 @@ def train(docs: DataFrame, sample: int = 6000) -> QualityModel:
                      pa.array([good[v] for v in ballots.to_pylist()], pa.float32())], ["draw", "x", "y"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draws, x, y = [], [], []
+        # Everything is copied out of the batches, so that each is freed, and the features are held only once.
+        draws, x, y = [], bytearray(), []
         for b in batches:
-            draws.append(b[0].to_numpy())
-            x += [np.frombuffer(row.as_buffer(), np.float32).copy() for row in b[1]]
-            y.append(b[2].to_numpy())
+            draws.append(b[0].to_numpy().copy())
+            for row in b[1]:
+                x += row.as_buffer()
+            y.append(b[2].to_numpy().copy())
         if x:
             order = np.argsort(np.concatenate(draws), kind="stable")  # rows arrive in any order
-            model = fit_scorer(np.stack([x[k] for k in order]), np.concatenate(y)[order])
+            model = fit_scorer(reordered(np.frombuffer(x, np.float32).reshape(len(order), -1), order), np.concatenate(y)[order])
             yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.offset])],
                                              ["weights", "offset"])
 

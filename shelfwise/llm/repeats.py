@@ -33,18 +33,25 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 VALUES = np.random.default_rng(5).integers(0, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to ``n``."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n, base)), dtype=np.uint64)
+
+
 class StringHashes:
-    """64-bit hashes of all substrings of some bytes, from sums of their values times powers of a base."""
+    """64-bit hashes of all substrings of some bytes, from sums of their values times powers of a base.
+
+    The powers for ``SHORT`` bytes are kept; those for more are made for one use, so that a long text leaves nothing behind.
+    """
 
-    powers = np.ones(1, np.uint64)
-    inverses = np.ones(1, np.uint64)
+    SHORT = 1 << 18
+    short_powers, short_inverses = powers(BASE, SHORT), powers(BASE_INVERSE, SHORT)
 
     def __init__(self, data: np.ndarray, values: np.ndarray):
-        if len(self.powers) <= len(data):
-            n = 2 * len(data) + 1
-            StringHashes.powers = np.cumprod(np.append(np.uint64(1), np.full(n, BASE)), dtype=np.uint64)
-            StringHashes.inverses = np.cumprod(np.append(np.uint64(1), np.full(n, BASE_INVERSE)), dtype=np.uint64)
-        self.sums = np.append(np.uint64(0), np.cumsum(values[data] * self.powers[:len(data)], dtype=np.uint64))
+        short = len(data) <= self.SHORT
+        factors = self.short_powers if short else powers(BASE, len(data))
+        self.inverses = self.short_inverses if short else powers(BASE_INVERSE, len(data))
+        self.sums = np.append(np.uint64(0), np.cumsum(values[data] * factors[:len(data)], dtype=np.uint64))
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         h = (self.sums[start + length] - self.sums[start]) * self.inverses[start]

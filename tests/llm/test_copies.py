@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from corpus_pipeline import drop_line_copies, drop_string_copies, keep_one_of_ea
 from shelfwise.llm.groups import connected_components
 from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicates
-from shelfwise.llm.repeats import drop_repeats
+from shelfwise.llm.repeats import VALUES, StringHashes, drop_repeats
 from shelfwise.llm.simhash import BITS, find_within, simhash
 from shelfwise.session import cut_lineage
 
@@ -113,3 +114,13 @@ def test_components(spark):
 def test_empty_tables(spark):
     none = frame(spark, {1: "a"}).where(F.lit(False))
     assert near_duplicates(none).count() == drop_repeats(none).count() == drop_repeated_lines(none).count() == 0
+
+
+def test_hashes_of_a_long_text_leave_no_tables_behind():
+    def kept():
+        return sum(x.nbytes for x in vars(StringHashes).values() if isinstance(x, np.ndarray))
+
+    data, before = np.random.default_rng(1).integers(0, 256, 1 << 20, np.uint8), kept()
+    far = StringHashes(data, VALUES[0]).of(np.array([900_000]), 200)
+    assert far == StringHashes(data[900_000:900_200], VALUES[0]).of(np.array([0]), 200)
+    assert kept() == before

@@ -98,3 +98,9 @@ def test_empty_tables(spark):
     assert quality.score_quality(none, quality.train(none)).count() == 0
     vectors = spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<double>").where(F.lit(False))
     assert nearest(vectors, vectors).count() == 0
+
+
+def test_rows_are_reordered_within_their_own_memory():
+    x, order = np.arange(700.0).reshape(5, 140), np.array([3, 0, 4, 1, 2])
+    expected = x[order]
+    assert quality.reordered(x, order) is x and (x == expected).all()
