@@ -54,3 +54,21 @@ def test_stream_of_files_equals_batch_ingestion(spark, data_root):
     raw_cols = [c for c in ORDERS.column_names] + ["_source_file"]
     assert (sorted(map(tuple, stream.ingestion.read_raw(ORDERS).select(*raw_cols).collect()), key=str)
             == sorted(map(tuple, batch.read_raw(ORDERS).select(*raw_cols).collect()), key=str))
+
+
+def test_a_stream_checks_its_lines_once(spark, workdir):
+    """Made-up orders: what follows a micro-batch gets lines that are checked, typed and cached already."""
+    names = [*ORDERS.column_names, "source_file", "line_number"]
+    file = "orders_2026-01-05_s000.csv"
+    rows = [("O1", "C1", "S1", "2026-01-05 10:00:00", "placed", "card", "USD", None, file, 2),
+            ("O1", "C1", "S1", "2026-01-05 11:00:00", "paid", "card", "USD", None, file, 3)]
+    delivered = spark.createDataFrame(rows, ", ".join(f"{n} {'bigint' if n == 'line_number' else 'string'}" for n in names))
+    seen = []
+
+    def on_batch(lines, epoch_id):
+        assert lines.storageLevel.useMemory
+        seen.extend((r.line_number, r.validation_error, r._typed_order_date.hour) for r in lines.collect())
+
+    stream = FeedStream(spark, ORDERS, f"{workdir}/landing", workdir, "once", on_batch)
+    deliver_in_waves(spark, delivered, ORDERS, f"{workdir}/landing", stream, waves=1)
+    assert sorted(seen) == [(2, None, 10), (3, "duplicate order_id within file; ", 11)]

@@ -68,6 +68,18 @@ def test_decimals_round_half_up_and_bad_numbers_fail(spark):
     assert raw[0].updated_at is None
 
 
+def test_white_space_around_a_value_does_not_count(spark):
+    """Made-up quantities. A fit line builds no list of errors, and its values are typed along with its check."""
+    quantities = ["2", " 2 ", "2\n", "2\u0085", "\u30002", "2 2", "2\x01"]
+    rows = [("OI" + str(n), "O1", "P1", value, "1", "0", "1", "2026-01-02T10:00:00\n", "order_items_2026-01-02_s000.csv", n)
+            for n, value in enumerate(quantities)]
+    checked = loading.check_lines(extract_lines(delivered(spark, ORDER_ITEMS, rows), ORDER_ITEMS), ORDER_ITEMS)
+    found = {r.line_number: r for r in checked.collect()}
+    assert [found[n]._typed_quantity for n in range(7)] == [Decimal(2)] * 5 + [None] * 2
+    assert [[e.column_name for e in found[n]._type_errors] for n in range(7)] == [[]] * 5 + [["quantity"]] * 2
+    assert found[0]._typed_updated_at == dt.datetime(2026, 1, 2, 10)
+
+
 def test_missing_tokens_are_null_and_values_are_kept(spark):
     rows = [("PROD000001", "SKU-1", "  Tote  ", "Bags", None, "NULL", "1.00", "2.00", "yes",
              "n/a", "2025-01-01 00:00:00", "products_2025-09-01_s000.csv", 2),
